@@ -59,3 +59,16 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str] = ("match_id", "home_team"
         .agg(F.count(F.lit(1)).alias("rows"))
         .filter(F.col("rows") > 1)
     )
+
+
+def fail_if_empty(df: DataFrame, message: str) -> DataFrame:
+    """The rows of ``df``; the action fails if there are none.
+
+    A filter never sees a row of an empty frame, so the check is a one-row
+    global count, unioned in with no rows of its own.  It is evaluated in the
+    same action as ``df`` and reads only what counting needs.
+    """
+    counted = df.agg(F.count(F.lit(1)).alias("_rows"))
+    guard = counted.filter(F.when(F.col("_rows") == 0, F.raise_error(F.lit(message))).otherwise(F.lit(False)))
+    empty = guard.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    return df.unionByName(empty)

@@ -3,8 +3,8 @@
 Stored tables are written sorted; intermediate frames are unordered.  The
 position of a row is computed without a single-partition window: the frame is
 range-partitioned and sorted, each row takes its partition index and its place
-within the partition, and one small aggregate gives each partition's starting
-offset.  The offsets table has one row per partition, so broadcasting it is
+within the partition (checkpointed, so both are fixed), and one small aggregate
+gives each partition's starting offset.  The offsets table has one row per partition, so broadcasting it is
 bounded by the partition count, not by the data.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.operators.rolling import history_order
+from matchform.session import checkpointed
 
 __all__ = ["canonical_order", "history_order", "match_order", "raw_order", "with_positions"]
 
@@ -51,7 +52,10 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
 
     Rows equal in every key may take their places in any order.
     """
-    ordered = df.orderBy(*order).withColumn(_ROW_ID, F.monotonically_increasing_id())
+    # The ids encode the partition a row landed in, so they are written once:
+    # two evaluations of the sort could partition differently under adaptive
+    # execution (a pruned branch shuffles less and coalesces further).
+    ordered = checkpointed(df.orderBy(*order).withColumn(_ROW_ID, F.monotonically_increasing_id()))
     part = F.shiftright(F.col(_ROW_ID), _LOCAL_BITS)
     sizes = ordered.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
