@@ -21,6 +21,10 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, float):
         if math.isnan(value):
             return None
@@ -36,7 +40,7 @@ def _norm(value):
 
 def rows(records) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in records]
-    return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
+    return sorted(out, key=lambda r: tuple((v is None, str(type(v)), repr(v) if isinstance(v, tuple) else v if v is not None else 0) for v in r))
 
 
 def spark_rows(df) -> list[tuple]:
