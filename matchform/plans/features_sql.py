@@ -11,10 +11,14 @@ from matchform.schemas import FEATURES, SIDE_VALUES
 
 _ORDER = "ORDER BY date ASC NULLS LAST, match_id ASC NULLS LAST, is_home DESC"
 
-_HISTORY = """
+RESULTS_SOURCE = (
+    "(SELECT match_id, CAST(date AS TIMESTAMP) AS date, home_team, away_team, home_goals, away_goals FROM results)"
+)
+
+_HISTORY_TEMPLATE = """
 played AS (
-  SELECT match_id, CAST(date AS TIMESTAMP) AS date, home_team, away_team, home_goals, away_goals
-  FROM results WHERE home_goals IS NOT NULL AND away_goals IS NOT NULL
+  SELECT match_id, date, home_team, away_team, home_goals, away_goals
+  FROM {source} AS m WHERE home_goals IS NOT NULL AND away_goals IS NOT NULL
 ),
 sides AS (
   SELECT match_id, date, home_team AS team, away_team AS opponent, CAST(1 AS BIGINT) AS is_home,
@@ -33,6 +37,8 @@ hist AS (
   FROM sides
 )"""
 
+_HISTORY = _HISTORY_TEMPLATE.format(source=RESULTS_SOURCE)
+
 HISTORY_COLUMNS_SQL = (
     "match_id, date, team, opponent, is_home, goals_for, goals_against, win, draw, loss, "
     "points, goal_difference, clean_sheet"
@@ -43,7 +49,7 @@ def _prior(metric: str, size: int, partition: str) -> str:
     return f"avg({metric}) OVER (PARTITION BY {partition} {_ORDER} ROWS BETWEEN {size} PRECEDING AND 1 PRECEDING)"
 
 
-def _form_ctes(size: int) -> str:
+def _form_ctes(size: int, source: str = RESULTS_SOURCE) -> str:
     """CTEs ``venue`` and ``form``: the history with the twelve rolling columns and rest."""
     venue_cols = ",\n         ".join(
         f"CASE WHEN is_home = {f.venue} THEN {_prior(f.metric, size, 'team, is_home')} END AS v_{f.name}"
@@ -63,7 +69,7 @@ def _form_ctes(size: int) -> str:
         f"(epoch_us(date) - epoch_us(lag(date) OVER (PARTITION BY team {_ORDER}))) // 86400000000 END AS days_rest"
     )
     form_sql = ",\n         ".join(form_cols)
-    return f"""{_HISTORY},
+    return f"""{_HISTORY_TEMPLATE.format(source=source)},
 venue AS (
   SELECT *,
          {venue_cols}
@@ -80,13 +86,13 @@ def _mean(col: str) -> str:
     return f"CAST(SUM(CAST({col} AS DECIMAL(38,18))) AS DOUBLE) / COUNT({col})"
 
 
-def _imputed_ctes(size: int) -> str:
+def _imputed_ctes(size: int, source: str = RESULTS_SOURCE) -> str:
     """CTEs up to ``imputed``: the history filled with whole-table means."""
     means = ",\n         ".join(f"{_mean(f.name)} AS {f.name}" for f in FEATURES)
     filled = ",\n         ".join(
         f"COALESCE(form.{f.name}, COALESCE(means.{f.name}, {f.default})) AS {f.name}" for f in FEATURES
     )
-    return f"""{_form_ctes(size)},
+    return f"""{_form_ctes(size, source)},
 means AS (
   SELECT {means}
   FROM form
@@ -100,7 +106,7 @@ imputed AS (
 )"""
 
 
-def _wide_ctes(size: int) -> str:
+def _wide_ctes(size: int, source: str = RESULTS_SOURCE) -> str:
     """CTEs up to ``wide``: one row per fixture with both sides' values."""
     home_team = "CASE WHEN is_home = 1 THEN team ELSE opponent END"
     away_team = "CASE WHEN is_home = 1 THEN opponent ELSE team END"
@@ -108,7 +114,7 @@ def _wide_ctes(size: int) -> str:
     cols += [f"max({c}) FILTER (WHERE is_home = 1) AS home_{c}" for c in SIDE_VALUES]
     cols += [f"max({c}) FILTER (WHERE is_home = 0) AS away_{c}" for c in SIDE_VALUES]
     body = ",\n         ".join(cols)
-    return f"""{_imputed_ctes(size)},
+    return f"""{_imputed_ctes(size, source)},
 wide AS (
   SELECT match_id, {home_team} AS home_team, {away_team} AS away_team,
          {body}
@@ -204,3 +210,12 @@ RESULT_LABEL_SQL = """SELECT match_id,
             WHEN home_goals = away_goals THEN 'D'
             WHEN home_goals < away_goals THEN 'AW' END AS result
 FROM results"""
+
+
+def match_features_over(source: str, size: int = 5, prefix: str = "") -> str:
+    """The match feature query over ``source``, a relation with the six match columns.
+
+    ``prefix`` is prepended inside the WITH list, to define the relation.
+    """
+    return f"WITH {prefix}{_wide_ctes(size, source).strip()}\nSELECT {_WIDE_COLUMNS} FROM wide"
+
