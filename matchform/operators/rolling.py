@@ -29,10 +29,16 @@ _SPREAD = "_null_team_spread"
 FORM_REQUIRED = ("team", "date", "match_id", "is_home", "win", "goals_for", "goals_against")
 EXTENDED_REQUIRED = ("team", "date", "match_id", "is_home", "points", "goal_difference", "clean_sheet")
 REST_REQUIRED = ("team", "date", "match_id", "is_home")
+_TIEBREAK = ("opponent", "goals_for", "goals_against")
 
 
 def history_order() -> list[Column]:
-    """Order of a team's rows: kickoff, fixture id, home row first; nulls last."""
+    """Order of a team's rows: kickoff, fixture id, home row first; nulls last.
+
+    Rows equal in all three (possible only when a fixture id repeats with
+    other spellings of the opponent) are ordered by opponent and goals, so the
+    features never depend on how rows happen to be partitioned.
+    """
     return [
         F.col("date").asc_nulls_last(),
         F.col("match_id").asc_nulls_last(),
@@ -40,6 +46,11 @@ def history_order() -> list[Column]:
     ]
 
 
+def _window_order(columns: list[str] | None = None) -> list[Column]:
+    present = _TIEBREAK if columns is None else [c for c in _TIEBREAK if c in columns]
+    return history_order() + [F.col(c).asc_nulls_last() for c in present]
+
+
 def _with_spread(history: DataFrame) -> DataFrame:
     # Null for named teams, so the key is the team itself; a per-row hash for
     # rows without a team, which then sit alone and spread over partitions.
@@ -52,12 +63,12 @@ def _by_team(history: DataFrame) -> DataFrame:
     return _with_spread(history).repartition("team", _SPREAD)
 
 
-def _team_window() -> WindowSpec:
-    return Window.partitionBy("team", _SPREAD).orderBy(*history_order())
+def _team_window(columns: list[str] | None = None) -> WindowSpec:
+    return Window.partitionBy("team", _SPREAD).orderBy(*_window_order(columns))
 
 
-def _venue_window() -> WindowSpec:
-    return Window.partitionBy("team", _SPREAD, "is_home").orderBy(*history_order())
+def _venue_window(columns: list[str] | None = None) -> WindowSpec:
+    return Window.partitionBy("team", _SPREAD, "is_home").orderBy(*_window_order(columns))
 
 
 def _named(value: Column) -> Column:
@@ -75,14 +86,15 @@ def _windowed_features(history: DataFrame, sizes: dict[str, int], rest: bool) ->
     selected = [f for f in FEATURES if f.group in sizes]
     venue: list[Feature] = [f for f in selected if f.venue is not None]
     overall: list[Feature] = [f for f in selected if f.venue is None]
-    team_w = _team_window()
+    team_w = _team_window(history.columns)
+    venue_w = _venue_window(history.columns)
 
     df = history
     if venue:
         # The mean over previous rows at the row's own venue, on rows at that venue only.
         staged = {
             f"_venue_{f.name}": F.when(
-                F.col("is_home") == f.venue, _prior_mean(f.metric, _venue_window(), sizes[f.group])
+                F.col("is_home") == f.venue, _prior_mean(f.metric, venue_w, sizes[f.group])
             )
             for f in venue
         }
@@ -182,7 +194,7 @@ def add_prior_means(history: DataFrame, means: dict[str, tuple[str, int]]) -> Da
     for name, (metric, size) in means.items():
         validate_window_size(size, f"add_prior_means ({name})")
     require_columns(history, REST_REQUIRED + tuple(m for m, _ in means.values()), "add_prior_means")
-    team_w = _team_window()
+    team_w = _team_window(history.columns)
     cols = {name: _named(_prior_mean(metric, team_w, size)) for name, (metric, size) in means.items()}
     out = _by_team(history).withColumns(cols)
     return _output(history, out, list(means))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from matchform.schemas import FEATURES, SIDE_VALUES
 
 _ORDER = "ORDER BY date ASC NULLS LAST, match_id ASC NULLS LAST, is_home DESC"
+# Full ties (a fixture id repeated with other spellings) are broken by opponent and goals.
+_WINDOW_ORDER = _ORDER + ", opponent ASC NULLS LAST, goals_for ASC NULLS LAST, goals_against ASC NULLS LAST"
 
 RESULTS_SOURCE = (
     "(SELECT match_id, CAST(date AS TIMESTAMP) AS date, home_team, away_team, home_goals, away_goals FROM results)"
@@ -46,7 +48,7 @@ HISTORY_COLUMNS_SQL = (
 
 
 def _prior(metric: str, size: int, partition: str) -> str:
-    return f"avg({metric}) OVER (PARTITION BY {partition} {_ORDER} ROWS BETWEEN {size} PRECEDING AND 1 PRECEDING)"
+    return f"avg({metric}) OVER (PARTITION BY {partition} {_WINDOW_ORDER} ROWS BETWEEN {size} PRECEDING AND 1 PRECEDING)"
 
 
 def _form_ctes(size: int, source: str = RESULTS_SOURCE) -> str:
@@ -56,7 +58,7 @@ def _form_ctes(size: int, source: str = RESULTS_SOURCE) -> str:
         for f in FEATURES
         if f.venue is not None
     )
-    running = f"OVER (PARTITION BY team {_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    running = f"OVER (PARTITION BY team {_WINDOW_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     form_cols = []
     for f in FEATURES:
         if f.venue is None:
@@ -66,7 +68,7 @@ def _form_ctes(size: int, source: str = RESULTS_SOURCE) -> str:
         form_cols.append(f"CASE WHEN team IS NOT NULL THEN {expr} END AS {f.name}")
     form_cols.append(
         "CASE WHEN team IS NOT NULL THEN "
-        f"(epoch_us(date) - epoch_us(lag(date) OVER (PARTITION BY team {_ORDER}))) // 86400000000 END AS days_rest"
+        f"(epoch_us(date) - epoch_us(lag(date) OVER (PARTITION BY team {_WINDOW_ORDER}))) // 86400000000 END AS days_rest"
     )
     form_sql = ",\n         ".join(form_cols)
     return f"""{_HISTORY_TEMPLATE.format(source=source)},
