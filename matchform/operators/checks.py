@@ -34,7 +34,11 @@ def validate_window_size(window_size: int, where: str) -> None:
 
 
 def fail_where(df: DataFrame, condition: Column, message: Column | str) -> DataFrame:
-    """Keep every row, but fail the action on the first row where ``condition`` holds."""
+    """Keep every row, but fail the action on the first row where ``condition`` holds.
+
+    A later filter must not restate ``condition``'s columns as equalities with
+    constants: Spark would substitute them into this filter and fold it away.
+    """
     msg = F.lit(message) if isinstance(message, str) else message
     return df.filter(F.when(condition, F.raise_error(msg)).otherwise(F.lit(True)))
 
