@@ -128,11 +128,46 @@ def write_unified(union: DataFrame, path: str) -> DataFrame:
     return union.sparkSession.read.parquet(path)
 
 
-def write_canonical(canonical: DataFrame, path: str) -> DataFrame:
-    """Publish the canonical table sorted by season, kickoff and teams; return it read back."""
-    order = [F.col(c).asc_nulls_last() for c in ("season", "date", "home_team", "away_team")]
-    publish_table(canonical, path, sort_by=order)
-    return canonical.sparkSession.read.parquet(path)
+CANONICAL_SORT = ("season", "date", "home_team", "away_team")
+
+
+def sorted_canonical(raw: DataFrame) -> DataFrame:
+    """The canonical rows of ``raw`` in the canonical table's order.
+
+    The sort keys are cheap (season, kickoff, names), so the rows are sorted
+    first and the SHA-1 ids and labels are computed after the sort.  A range
+    sort evaluates its input twice (once to sample boundaries), and this keeps
+    the hashing out of the sampling pass.
+    """
+    require_columns(raw, RAW_MATCH_COLUMNS, "sorted_canonical")
+    keyed = raw.select(
+        F.col("date"),
+        season_of(F.col("date")).alias("season"),
+        F.col("home_team").alias("_home_raw"),
+        F.col("away_team").alias("_away_raw"),
+        strings_of(F.col("home_team"), null_as_empty=True).alias("home_team"),
+        strings_of(F.col("away_team"), null_as_empty=True).alias("away_team"),
+        F.col("home_goals").cast("long").alias("home_goals"),
+        F.col("away_goals").cast("long").alias("away_goals"),
+    )
+    ordered = keyed.orderBy(*[F.col(c).asc_nulls_last() for c in CANONICAL_SORT])
+    out = ordered.select(
+        match_id_of(F.col("date"), F.col("_home_raw"), F.col("_away_raw")).alias("match_id"),
+        "date",
+        "season",
+        "home_team",
+        "away_team",
+        "home_goals",
+        "away_goals",
+        result_label(F.col("home_goals"), F.col("away_goals")).alias("result"),
+    )
+    return out.select(*CANONICAL_COLUMNS)
+
+
+def write_canonical(raw: DataFrame, path: str) -> DataFrame:
+    """Publish the canonical table of ``raw`` sorted by season, kickoff and teams; return it read back."""
+    publish_table(sorted_canonical(raw), path)
+    return raw.sparkSession.read.parquet(path)
 
 
 # Jobs over a stored season_rows archive table ---------------------------------------------------
@@ -220,7 +255,7 @@ def _canonical_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def canonical_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and publish the canonical table from the archive; return it as written."""
     root = scratch_root(spark, "canonical")
-    return write_canonical(_canonical_rows(spark, tables_dir), child_path(root, "matches_canonical"))
+    return write_canonical(_union(spark, tables_dir), child_path(root, "matches_canonical"))
 
 
 def canonical_order(spark: SparkSession, tables_dir: str) -> DataFrame:

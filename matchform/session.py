@@ -8,6 +8,7 @@ helper still pins UTC so that timestamps display as stored.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,10 +63,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and return a frame that reads it back.
+    """Write ``df`` once as a Parquet table in the checkpoint folder and return a frame reading it.
 
     This cuts the lineage: later actions, and recovery from a lost executor,
-    start from the written files rather than recomputing the plan.
+    start from the written files rather than recomputing the plan.  Parquet
+    rather than an RDD checkpoint, so later reads are columnar and read only
+    the columns they need.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = ensure_checkpoint_dir(spark).rstrip("/") + f"/tables/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

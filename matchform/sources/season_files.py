@@ -37,8 +37,13 @@ def is_season_file_name(name: str) -> bool:
 
 def is_season_file(path: Column) -> Column:
     """The same rule as ``is_season_file_name``, on a column of relative or absolute paths."""
-    name = F.regexp_extract(path, r"([^/]*)$", 1)
-    return name.rlike(r"^matches_.*\.parquet$") & (name != F.lit(UNIFIED_FILE_NAME))
+    name = F.substring_index(path, "/", -1)
+    return (
+        name.startswith("matches_")
+        & name.endswith(".parquet")
+        & (F.length(name) >= len("matches_.parquet"))
+        & (name != F.lit(UNIFIED_FILE_NAME))
+    )
 
 
 def season_file_rows(archive: DataFrame) -> DataFrame:
