@@ -116,28 +116,85 @@ def _windowed_features(history: DataFrame, sizes: dict[str, int], rest: bool) ->
     return df.drop(*[f"_venue_{f.name}" for f in venue])
 
 
+# A team with more rows than this is windowed by the split plan in ``hot_teams``.
+DEFAULT_HOT_TEAM_ROWS = 1_000_000
+# Rows per ordered chunk in the split plan.
+DEFAULT_CHUNK_ROWS = 100_000
+# Names of hot teams are broadcast; beyond this many, they are joined by a shuffle instead.
+MAX_BROADCAST_HOT_TEAMS = 10_000
+
+
+def hot_teams(history: DataFrame, min_rows: int) -> list[str]:
+    """Names of teams with more than ``min_rows`` rows.
+
+    One grouped count with map-side partial counts; only the names above the
+    threshold reach the driver, and there are at most rows / ``min_rows`` of them.
+    """
+    counts = history.filter(F.col("team").isNotNull()).groupBy("team").agg(F.count(F.lit(1)).alias("_n"))
+    return [r[0] for r in counts.filter(F.col("_n") > min_rows).select("team").collect()]
+
+
+def _features(
+    history: DataFrame, sizes: dict[str, int], rest: bool, hot_team_rows: int | None, chunk_rows: int
+) -> DataFrame:
+    """Window features: the one-shuffle plan for ordinary teams, the split plan for hot ones."""
+    hot = hot_teams(history, hot_team_rows) if hot_team_rows is not None else []
+    if not hot:
+        return _windowed_features(_by_team(history), sizes, rest)
+    from matchform.operators.hot_teams import Spec, hot_team_features
+
+    specs = [Spec(f.name, f.metric, f.venue, sizes[f.group]) for f in FEATURES if f.group in sizes]
+    names = history.sparkSession.createDataFrame([(t, True) for t in hot], "team string, _hot boolean")
+    if len(hot) <= MAX_BROADCAST_HOT_TEAMS:
+        names = F.broadcast(names)
+    flagged = history.join(names, "team", "left")
+    ordinary = _windowed_features(_by_team(flagged.filter(F.col("_hot").isNull()).drop("_hot")), sizes, rest)
+    split = hot_team_features(
+        flagged.filter(F.col("_hot")).drop("_hot"), specs, rest, _window_order(history.columns), chunk_rows
+    )
+    return ordinary.drop(_SPREAD).unionByName(split, allowMissingColumns=True)
+
+
 def _output(history: DataFrame, features: DataFrame, added: list[str]) -> DataFrame:
     keep = [c for c in history.columns if c not in added]
     return features.select(*keep, *added)
 
 
-def add_rolling_form(history: DataFrame, window_size: int = 5) -> DataFrame:
+def add_rolling_form(
+    history: DataFrame,
+    window_size: int = 5,
+    *,
+    hot_team_rows: int | None = DEFAULT_HOT_TEAM_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
     """Mean win rate, goals scored and goals conceded over the team's previous N matches."""
     validate_window_size(window_size, "add_rolling_form")
     require_columns(history, FORM_REQUIRED, "add_rolling_form")
-    out = _windowed_features(_by_team(history), {"form": window_size}, rest=False)
+    out = _features(history, {"form": window_size}, False, hot_team_rows, chunk_rows)
     return _output(history, out, [f.name for f in FEATURES if f.group == "form"])
 
 
-def add_extended_rolling_features(history: DataFrame, window_size: int = 5) -> DataFrame:
+def add_extended_rolling_features(
+    history: DataFrame,
+    window_size: int = 5,
+    *,
+    hot_team_rows: int | None = DEFAULT_HOT_TEAM_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
     """Points per game, goal difference per game and clean-sheet rate over the previous N matches."""
     validate_window_size(window_size, "add_extended_rolling_features")
     require_columns(history, EXTENDED_REQUIRED, "add_extended_rolling_features")
-    out = _windowed_features(_by_team(history), {"extended": window_size}, rest=False)
+    out = _features(history, {"extended": window_size}, False, hot_team_rows, chunk_rows)
     return _output(history, out, [f.name for f in FEATURES if f.group == "extended"])
 
 
-def add_venue_splits(history: DataFrame, window_size: int = 5) -> DataFrame:
+def add_venue_splits(
+    history: DataFrame,
+    window_size: int = 5,
+    *,
+    hot_team_rows: int | None = DEFAULT_HOT_TEAM_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
     """Home form and away form, each carried onto the team's matches at the other venue.
 
     On a row at venue v the value is the mean over the team's previous N rows at
@@ -147,14 +204,19 @@ def add_venue_splits(history: DataFrame, window_size: int = 5) -> DataFrame:
     """
     validate_window_size(window_size, "add_venue_splits")
     require_columns(history, FORM_REQUIRED, "add_venue_splits")
-    out = _windowed_features(_by_team(history), {"venue": window_size}, rest=False)
+    out = _features(history, {"venue": window_size}, False, hot_team_rows, chunk_rows)
     return _output(history, out, [f.name for f in FEATURES if f.group == "venue"])
 
 
-def add_days_rest(history: DataFrame) -> DataFrame:
+def add_days_rest(
+    history: DataFrame,
+    *,
+    hot_team_rows: int | None = DEFAULT_HOT_TEAM_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
     """Whole days since the team's previous match; null on its first and around null dates."""
     require_columns(history, REST_REQUIRED, "add_days_rest")
-    out = _windowed_features(_by_team(history), {}, rest=True)
+    out = _features(history, {}, True, hot_team_rows, chunk_rows)
     return _output(history, out, ["days_rest"])
 
 
@@ -165,12 +227,17 @@ def add_team_features(
     form_window: int | None = None,
     venue_window: int | None = None,
     extended_window: int | None = None,
+    hot_team_rows: int | None = DEFAULT_HOT_TEAM_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """All twelve rolling features and days of rest, in one pass over one shuffle.
 
     Each group (overall form, venue form, extended form) may take its own
     window; ``window_size`` is the default for all three.  Values stay null where
     a team has no earlier match; imputation is a separate step.
+
+    Teams with more than ``hot_team_rows`` rows are computed by the split plan
+    of ``hot_teams`` in chunks of ``chunk_rows``; ``None`` turns the check off.
     """
     sizes = {
         "form": window_size if form_window is None else form_window,
@@ -181,20 +248,38 @@ def add_team_features(
         validate_window_size(size, f"add_team_features ({group})")
     required = dict.fromkeys(FORM_REQUIRED + EXTENDED_REQUIRED)
     require_columns(history, required, "add_team_features")
-    out = _windowed_features(_by_team(history), sizes, rest=True)
+    out = _features(history, sizes, True, hot_team_rows, chunk_rows)
     return _output(history, out, [f.name for f in FEATURES] + ["days_rest"])
 
 
-def add_prior_means(history: DataFrame, means: dict[str, tuple[str, int]]) -> DataFrame:
+def add_prior_means(
+    history: DataFrame,
+    means: dict[str, tuple[str, int]],
+    *,
+    hot_team_rows: int | None = DEFAULT_HOT_TEAM_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
     """Add each named column as the mean of a metric over the team's previous N rows.
 
     ``means`` maps an output name to ``(metric, N)``.  All of them share one
-    shuffle and one Window operator, whatever their sizes.
+    shuffle and one Window operator, whatever their sizes; hot teams take the
+    split plan.
     """
     for name, (metric, size) in means.items():
         validate_window_size(size, f"add_prior_means ({name})")
     require_columns(history, REST_REQUIRED + tuple(m for m, _ in means.values()), "add_prior_means")
     team_w = _team_window(history.columns)
     cols = {name: _named(_prior_mean(metric, team_w, size)) for name, (metric, size) in means.items()}
-    out = _by_team(history).withColumns(cols)
-    return _output(history, out, list(means))
+    hot = hot_teams(history, hot_team_rows) if hot_team_rows is not None else []
+    if not hot:
+        return _output(history, _by_team(history).withColumns(cols), list(means))
+    from matchform.operators.hot_teams import Spec, hot_team_features
+
+    flags = history.sparkSession.createDataFrame([(t, True) for t in hot], "team string, _hot boolean")
+    flagged = history.join(F.broadcast(flags) if len(hot) <= MAX_BROADCAST_HOT_TEAMS else flags, "team", "left")
+    ordinary = _by_team(flagged.filter(F.col("_hot").isNull()).drop("_hot")).withColumns(cols).drop(_SPREAD)
+    specs = [Spec(name, metric, None, size) for name, (metric, size) in means.items()]
+    split = hot_team_features(
+        flagged.filter(F.col("_hot")).drop("_hot"), specs, False, _window_order(history.columns), chunk_rows
+    )
+    return _output(history, ordinary.unionByName(split, allowMissingColumns=True), list(means))
