@@ -46,6 +46,10 @@ class _Fs:
     def mkdirs(self, p=None) -> None:
         self.fs.mkdirs(p or self.path)
 
+    def copy(self, src, dst) -> None:
+        conf = self.fs.getConf()
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(self.fs, src, self.fs, dst, False, conf)
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
