@@ -1,4 +1,4 @@
-"""Reference SQL for the archive jobs in ``canonical``, in DuckDB's dialect.
+"""DuckDB SQL for the archive jobs in ``canonical``, in DuckDB's dialect.
 
 The views ``season_rows`` (the archive table) must exist.  Kickoffs are parsed
 with DuckDB's own TIMESTAMPTZ cast in a UTC session; names are trimmed with an

@@ -1,7 +1,7 @@
-"""Reference SQL for ``end_to_end_features``, in DuckDB's dialect.
+"""DuckDB SQL for ``end_to_end_features``, in DuckDB's dialect.
 
 It rebuilds the canonical rows from the archive and the latest feed pulls with
-the archive and feed reference SQL, then applies the match feature SQL to them.
+the archive and feed SQL, then applies the match feature SQL to them.
 Views ``payloads`` and ``season_rows`` must exist.
 """
 

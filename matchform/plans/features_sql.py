@@ -1,4 +1,4 @@
-"""Reference SQL for the feature jobs, in DuckDB's dialect, over a view named ``results``.
+"""DuckDB SQL for the feature jobs, in DuckDB's dialect, over a view named ``results``.
 
 Each constant states independently what the matching job in ``features`` returns,
 so tests can compare the Spark plan with it.  The window frames, null handling

@@ -1,4 +1,4 @@
-"""Reference SQL for the feed jobs in ``ingest``, in DuckDB's dialect.
+"""DuckDB SQL for the feed jobs in ``ingest``, in DuckDB's dialect.
 
 Views ``payloads`` and ``payload_texts`` must exist; the session time zone is UTC.
 """
