@@ -279,3 +279,87 @@ def result_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-time outcome of every fixture; unplayed fixtures stay unlabelled."""
     results = read_table(spark, tables_dir, "results")
     return results.select("match_id", result_label_expr(F.col("home_goals"), F.col("away_goals")).alias("result"))
+
+
+# Steps of the feature pipeline as jobs of their own -------------------------------------------
+
+FLAG_KEY = ("match_id", "is_home", "team")
+
+
+def outcome_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """0/1 win, draw and loss of each side of every played fixture."""
+    return _history(spark, tables_dir).select(*FLAG_KEY, "goals_for", "goals_against", "win", "draw", "loss")
+
+
+def clean_sheet_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1 for each side that conceded nothing, a 0-0 draw included."""
+    return _history(spark, tables_dir).select(*FLAG_KEY, "goals_against", "clean_sheet")
+
+
+def match_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League points of each side: 3 for a win, 1 for a draw."""
+    return _history(spark, tables_dir).select(*FLAG_KEY, "win", "draw", "points")
+
+
+def goal_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goals scored minus goals conceded, for each side."""
+    return _history(spark, tables_dir).select(*FLAG_KEY, "goals_for", "goals_against", "goal_difference")
+
+
+def parse_date_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every results kickoff parsed strictly as a UTC instant (bad text would fail the job)."""
+    from matchform.functions.parsing import parse_date_strict as strict
+
+    results = read_table(spark, tables_dir, "results")
+    return results.select(
+        "match_id", F.col("date").alias("date_text"), strict(F.col("date"), results.schema["date"].dataType).alias("date")
+    )
+
+
+def new_team_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with no previous match of their team, flagged before rest is defaulted."""
+    rest = days_rest(spark, tables_dir)
+    return rest.withColumn("is_new_team", F.col("days_rest").isNull().cast("long"))
+
+
+def rest_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of rest with a team's first match given the default of seven."""
+    from matchform.schemas import DEFAULT_DAYS_REST
+
+    rest = days_rest(spark, tables_dir)
+    return rest.withColumn("days_rest", F.coalesce(F.col("days_rest"), F.lit(DEFAULT_DAYS_REST).cast("long")))
+
+
+def venue_carry_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The form each row carries from the other venue: away form on home rows, home form on away rows.
+
+    These are the values taken from the team's latest earlier row at the other
+    venue, so they are one match stale.
+    """
+    splits = venue_splits(spark, tables_dir)
+    home = F.col("is_home") == 1
+    return splits.select(
+        *KEY_COLUMNS,
+        F.when(home, F.col("rolling_win_rate_away")).otherwise(F.col("rolling_win_rate_home")).alias("carried_win_rate"),
+        F.when(home, F.col("rolling_goals_for_away")).otherwise(F.col("rolling_goals_for_home")).alias("carried_goals_for"),
+        F.when(home, F.col("rolling_goals_against_away"))
+        .otherwise(F.col("rolling_goals_against_home"))
+        .alias("carried_goals_against"),
+    )
+
+
+def side_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The home side's imputed values of every fixture, prefixed ``home_``, keyed by fixture."""
+    from matchform.operators.widen import side_view as view
+
+    return view(new_team_imputation(spark, tables_dir), "home")
+
+
+def match_level_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home and away rows paired per fixture before any gap is filled (the values stay null)."""
+    from matchform.operators.widen import pair_sides
+    from matchform.schemas import MATCH_FEATURE_COLUMNS, SIDE_VALUES
+
+    history = team_form_history(spark, tables_dir)
+    flagged = history.withColumn("is_new_team", F.col("days_rest").isNull().cast("long"))
+    return pair_sides(flagged, SIDE_VALUES, "match_level_join").select(*MATCH_FEATURE_COLUMNS)

@@ -221,3 +221,53 @@ def match_features_over(source: str, size: int = 5, prefix: str = "") -> str:
     """
     return f"WITH {prefix}{_wide_ctes(size, source).strip()}\nSELECT {_WIDE_COLUMNS} FROM wide"
 
+
+_FLAG_KEY = "match_id, is_home, team"
+
+OUTCOME_FLAGS_SQL = f"WITH {_HISTORY.strip()}\nSELECT {_FLAG_KEY}, goals_for, goals_against, win, draw, loss FROM hist"
+
+CLEAN_SHEET_FLAG_SQL = f"WITH {_HISTORY.strip()}\nSELECT {_FLAG_KEY}, goals_against, clean_sheet FROM hist"
+
+MATCH_POINTS_SQL = f"WITH {_HISTORY.strip()}\nSELECT {_FLAG_KEY}, win, draw, points FROM hist"
+
+GOAL_DIFFERENCE_SQL = f"WITH {_HISTORY.strip()}\nSELECT {_FLAG_KEY}, goals_for, goals_against, goal_difference FROM hist"
+
+PARSE_DATE_STRICT_SQL = "SELECT match_id, date AS date_text, CAST(date AS TIMESTAMP) AS date FROM results"
+
+NEW_TEAM_FLAG_SQL = (
+    f"WITH {_form_ctes(5).strip()}\nSELECT {_KEY}, days_rest, CAST(days_rest IS NULL AS BIGINT) AS is_new_team FROM form"
+)
+
+REST_DEFAULT_SQL = f"WITH {_form_ctes(5).strip()}\nSELECT {_KEY}, COALESCE(days_rest, 7) AS days_rest FROM form"
+
+VENUE_CARRY_FORWARD_SQL = f"""WITH {_form_ctes(5).strip()}
+SELECT {_KEY},
+       CASE WHEN is_home = 1 THEN rolling_win_rate_away ELSE rolling_win_rate_home END AS carried_win_rate,
+       CASE WHEN is_home = 1 THEN rolling_goals_for_away ELSE rolling_goals_for_home END AS carried_goals_for,
+       CASE WHEN is_home = 1 THEN rolling_goals_against_away ELSE rolling_goals_against_home END
+         AS carried_goals_against
+FROM form"""
+
+SIDE_VIEW_SQL = (
+    f"WITH {_imputed_ctes(5).strip()}\nSELECT match_id, team AS home_team, opponent AS away_team, date, "
+    + ", ".join(f"{c} AS home_{c}" for c in SIDE_VALUES)
+    + " FROM imputed WHERE is_home = 1"
+)
+
+
+def _unfilled_wide() -> str:
+    home_team = "CASE WHEN is_home = 1 THEN team ELSE opponent END"
+    away_team = "CASE WHEN is_home = 1 THEN opponent ELSE team END"
+    cols = ["max(date) FILTER (WHERE is_home = 1) AS date"]
+    cols += [f"max({c}) FILTER (WHERE is_home = 1) AS home_{c}" for c in SIDE_VALUES]
+    cols += [f"max({c}) FILTER (WHERE is_home = 0) AS away_{c}" for c in SIDE_VALUES]
+    return f"""WITH {_form_ctes(5).strip()},
+flagged AS (SELECT *, CAST(days_rest IS NULL AS BIGINT) AS is_new_team FROM form)
+SELECT {_WIDE_COLUMNS} FROM (
+  SELECT match_id, {home_team} AS home_team, {away_team} AS away_team, {", ".join(cols)}
+  FROM flagged GROUP BY match_id, {home_team}, {away_team}
+  HAVING count(*) FILTER (WHERE is_home = 1) = 1 AND count(*) FILTER (WHERE is_home = 0) = 1
+)"""
+
+
+MATCH_LEVEL_JOIN_SQL = _unfilled_wide()

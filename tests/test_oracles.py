@@ -25,6 +25,16 @@ JOBS = [
     (features.history_order, features_sql.HISTORY_ORDER_SQL),
     (features.match_order, features_sql.MATCH_ORDER_SQL),
     (features.result_label, features_sql.RESULT_LABEL_SQL),
+    (features.outcome_flags, features_sql.OUTCOME_FLAGS_SQL),
+    (features.clean_sheet_flag, features_sql.CLEAN_SHEET_FLAG_SQL),
+    (features.match_points, features_sql.MATCH_POINTS_SQL),
+    (features.goal_difference, features_sql.GOAL_DIFFERENCE_SQL),
+    (features.parse_date_strict, features_sql.PARSE_DATE_STRICT_SQL),
+    (features.new_team_flag, features_sql.NEW_TEAM_FLAG_SQL),
+    (features.rest_default, features_sql.REST_DEFAULT_SQL),
+    (features.venue_carry_forward, features_sql.VENUE_CARRY_FORWARD_SQL),
+    (features.side_view, features_sql.SIDE_VIEW_SQL),
+    (features.match_level_join, features_sql.MATCH_LEVEL_JOIN_SQL),
     (canonical.season_files_scan, canonical_sql.SEASON_FILES_SCAN_SQL),
     (canonical.season_union_table, canonical_sql.SEASON_UNION_SQL),
     (canonical.conform_schema_table, canonical_sql.CONFORM_SCHEMA_SQL),
