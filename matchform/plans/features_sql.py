@@ -117,12 +117,18 @@ def _wide_ctes(size: int, source: str = RESULTS_SOURCE) -> str:
     cols += [f"max({c}) FILTER (WHERE is_home = 0) AS away_{c}" for c in SIDE_VALUES]
     body = ",\n         ".join(cols)
     return f"""{_imputed_ctes(size, source)},
-wide AS (
+paired AS (
   SELECT match_id, {home_team} AS home_team, {away_team} AS away_team,
+         count(*) FILTER (WHERE is_home = 1) AS home_rows, count(*) FILTER (WHERE is_home = 0) AS away_rows,
          {body}
   FROM imputed
   GROUP BY match_id, {home_team}, {away_team}
-  HAVING count(*) FILTER (WHERE is_home = 1) = 1 AND count(*) FILTER (WHERE is_home = 0) = 1
+),
+wide AS (
+  SELECT * FROM paired
+  WHERE home_rows = 1 AND away_rows = 1
+    AND (SELECT CASE WHEN count(*) > 0 THEN error('duplicate fixture key') ELSE true END
+         FROM paired WHERE home_rows > 1 OR away_rows > 1)
 )"""
 
 
