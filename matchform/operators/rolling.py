@@ -12,7 +12,8 @@ Windows with the same partition and order share one Window operator.
 
 Rows with a null team get null features.  Such rows are spread over
 partitions by a hash of their fixture key, so thousands of nameless rows never
-pile into one task.
+pile into one task.  A named team with more rows than ``hot_team_rows`` is
+computed by the split plan in ``hot_teams`` instead, over many tasks.
 """
 
 from __future__ import annotations
