@@ -22,7 +22,7 @@ from matchform.functions.parsing import coerce_goals as goals_of
 from matchform.functions.parsing import coerce_strings as strings_of
 from matchform.functions.parsing import coerce_utc as utc_of
 from matchform.operators.checks import duplicate_keys as duplicate_key_rows
-from matchform.operators.checks import require_columns
+from matchform.operators.checks import fail_where, require_columns
 from matchform.operators.ordering import canonical_order as canonical_order_keys
 from matchform.operators.ordering import raw_order as raw_order_keys
 from matchform.operators.ordering import with_positions
@@ -292,3 +292,25 @@ def raw_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five match columns of a freshly written unified table, read back."""
     _, path = _unified(spark, tables_dir)
     return read_raw_table(spark, path)
+
+
+def season_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the archive's season files as one raw season table per competition and season.
+
+    The season comes from the file name (``matches_<season>.parquet``); files of
+    regional divisions that share a competition code go to the same table.
+    Returns the stored rows.
+    """
+    from matchform.sources.season_store import read_season_store, write_season_tables
+
+    archive = _archive(spark, tables_dir)
+    rows = coerce_raw(season_file_rows(archive)).withColumn(
+        "season", F.regexp_extract(F.substring_index(F.col("source_file"), "/", -1), r"^matches_([0-9]+)\.parquet$", 1)
+    )
+    rows = rows.withColumn("season", F.when(F.col("season") != "", F.col("season").cast("long")))
+    rows = fail_where(rows, F.col("season").isNull(), F.concat(F.lit("no season in file name: "), F.col("source_file")))
+    # One entry per competition and season: metadata, not rows.
+    seasons = [(r[0], r[1]) for r in rows.select("competition", "season").distinct().collect()]
+    store = child_path(scratch_root(spark, "archive-seasons"), "raw")
+    write_season_tables(rows, store, seasons)
+    return read_season_store(spark, store)

@@ -119,3 +119,12 @@ FROM union_rows"""
 RAW_TABLE_SCAN_SQL = (
     f"WITH {_UNION.strip()}\nSELECT date, home_team, away_team, home_goals, away_goals FROM union_rows"
 )
+
+SEASON_SINK_SQL = f"""SELECT competition,
+       CAST(regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '^matches_([0-9]+)[.]parquet$', 1) AS BIGINT)
+         AS season,
+       {_UTC.format(c='date')} AS date, home_team, away_team,
+       {_GOALS.format(c='home_goals')} AS home_goals, {_GOALS.format(c='away_goals')} AS away_goals,
+       pull_timestamp, data_source
+FROM season_rows
+WHERE {_SEASON_FILE}"""

@@ -50,6 +50,7 @@ JOBS = [
     (canonical.unify_seasons, canonical_sql.UNIFY_SEASONS_SQL),
     (canonical.unified_audit, canonical_sql.UNIFIED_AUDIT_SQL),
     (canonical.raw_table_scan, canonical_sql.RAW_TABLE_SCAN_SQL),
+    (canonical.season_sink, canonical_sql.SEASON_SINK_SQL),
     (ingest.flatten_matches_table, ingest_sql.FLATTEN_MATCHES_SQL),
     (ingest.provenance_stamp_table, ingest_sql.PROVENANCE_STAMP_SQL),
     (ingest.ingest_season, ingest_sql.INGEST_SEASON_SQL),
