@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchform.operators.checks import fail_if_empty
 from matchform.schemas import RAW_COLUMNS
@@ -80,30 +81,69 @@ def list_season_files(spark: SparkSession, root: str) -> list[str]:
     return sorted(found, key=lambda p: p.encode("utf-8"))
 
 
+NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+
+
+def _file_schema(spark: SparkSession, path: str):
+    """A file's schema; nanosecond timestamps are read as epoch nanoseconds.
+
+    Spark cannot load Parquet ``TIMESTAMP(NANOS)`` columns, which pandas writes
+    by default, unless ``spark.sql.legacy.parquet.nanosAsLong`` is set.  The
+    setting only affects files that would otherwise fail to load, so it is
+    turned on for the session when such a file is met, and stays on because
+    the scans read it when they run.
+    """
+    try:
+        return spark.read.parquet(path).schema
+    except Exception as exc:
+        if "TIMESTAMP(NANOS" not in str(exc):
+            raise
+        spark.conf.set(NANOS_AS_LONG, "true")
+        return spark.read.parquet(path).schema
+
+
+def _kickoff(dtype) -> Column:
+    if isinstance(dtype, T.IntegralType):
+        # Epoch nanoseconds (a nanosecond timestamp read as a number), truncated to microseconds.
+        return F.timestamp_micros(F.floor(F.col("date") / 1000).cast("long")).alias("date")
+    return F.col("date")
+
+
 def read_season_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The rows of the given season files with ``source_file`` and ``row_in_file``, all columns as read.
 
     Files are grouped by schema and each group is one scan, so the union has one
-    branch per distinct schema rather than one per file.  Every file must have
+    branch per distinct schema rather than one per file.  Nanosecond kickoffs
+    are truncated to microseconds.  Every file must have
     the seven raw columns; a file lacking any fails with ``ValueError`` naming
     the file and the columns.  Columns beyond the seven are dropped.
     """
     groups: dict[str, list[str]] = {}
+    kinds: dict[str, object] = {}
     for path in paths:
-        schema = spark.read.parquet(path).schema
+        schema = _file_schema(spark, path)
         missing = [c for c in RAW_COLUMNS if c not in schema.fieldNames()]
         if missing:
             raise ValueError(f"{path}: missing columns {missing}")
         key = ",".join(f"{schema[c].name}:{schema[c].dataType.simpleString()}" for c in RAW_COLUMNS)
         groups.setdefault(key, []).append(path)
+        kinds[key] = schema["date"].dataType
     frames = []
-    for group in groups.values():
+    for key, group in groups.items():
         scan = spark.read.parquet(*group)
+        cols = []
+        for c in RAW_COLUMNS:
+            if c == "date":
+                cols.append(_kickoff(kinds[key]))
+            elif c in ("home_goals", "away_goals"):
+                cols.append(F.col(c).cast("string"))
+            else:
+                cols.append(F.col(c))
         frames.append(
             scan.select(
                 F.col("_metadata.file_path").alias("source_file"),
                 F.col("_metadata.row_index").alias("row_in_file"),
-                *[F.col(c).cast("string") if c in ("home_goals", "away_goals") else F.col(c) for c in RAW_COLUMNS],
+                *cols,
             )
         )
     out = frames[0]

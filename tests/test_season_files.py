@@ -66,3 +66,25 @@ def test_archive_without_season_files_fails_the_job(spark):
     )
     with pytest.raises(Exception, match="no season files"):
         season_union(archive).collect()
+
+
+def test_nanosecond_kickoffs_are_read(spark, scratch):
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    root = os.path.join(scratch, "raw")
+    os.makedirs(root)
+    frame = pd.DataFrame(
+        {
+            "date": pd.to_datetime(["2019-08-10 14:00:00.123456789"], utc=True),
+            "home_team": ["A"], "away_team": ["B"], "home_goals": [1], "away_goals": [0],
+            "pull_timestamp": ["t"], "data_source": ["feed"],
+        }
+    )
+    pq.write_table(pa.Table.from_pandas(frame), os.path.join(root, "matches_2019.parquet"))
+    write(spark, f"{root}/matches_2020.parquet", [("2020-08-10T14:00:00Z", "B", "A", "3", "0", "t", None)])
+    rows = coerce_raw(read_season_files(spark, list_season_files(spark, root))).select("date", "home_goals").collect()
+    from datetime import datetime
+
+    assert sorted(tuple(r) for r in rows) == [(datetime(2019, 8, 10, 14, 0, 0, 123456), 1), (datetime(2020, 8, 10, 14, 0), 3)]
