@@ -23,13 +23,13 @@ def test_m_fixtures_give_2m_history_rows_and_m_feature_rows(spark, sf001):
     assert build_match_features(played).count() == m
 
 
-def test_a_score_never_changes_earlier_fixtures(spark, sf001):
+def test_a_score_never_changes_that_fixture_or_earlier_ones(spark, sf001):
     matches = read_matches(spark, sf001).filter("home_goals IS NOT NULL AND away_goals IS NOT NULL AND date IS NOT NULL")
     last = matches.orderBy(F.col("date").desc(), F.col("match_id").desc()).first()
     changed = matches.withColumn(
         "home_goals", F.when(F.col("match_id") == last["match_id"], F.col("home_goals") + 3).otherwise(F.col("home_goals"))
     )
     cols = ["match_id", "is_home"] + [c for c in build_team_form_history(matches).columns if c.startswith("rolling_")]
-    before = build_team_form_history(matches).filter(F.col("date") < F.lit(last["date"])).select(*cols)
-    after = build_team_form_history(changed).filter(F.col("date") < F.lit(last["date"])).select(*cols)
+    before = build_team_form_history(matches).filter(F.col("date") <= F.lit(last["date"])).select(*cols)
+    after = build_team_form_history(changed).filter(F.col("date") <= F.lit(last["date"])).select(*cols)
     assert spark_rows(before) == spark_rows(after)
