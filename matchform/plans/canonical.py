@@ -259,10 +259,32 @@ def canonical_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def canonical_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each canonical row's place in the canonical order."""
-    numbered = with_positions(_canonical_rows(spark, tables_dir), canonical_order_keys())
+    """Each canonical row's place in the canonical order.
+
+    Rows are numbered on their cheap sort keys and the fixture id is hashed
+    afterwards, so the sort's sampling pass does not hash every row.
+    """
+    union = _union(spark, tables_dir)
+    keyed = union.select(
+        F.col("date"),
+        season_of(F.col("date")).alias("season"),
+        F.col("home_team").alias("_home_raw"),
+        F.col("away_team").alias("_away_raw"),
+        strings_of(F.col("home_team"), null_as_empty=True).alias("home_team"),
+        strings_of(F.col("away_team"), null_as_empty=True).alias("away_team"),
+        F.col("home_goals").cast("long").alias("home_goals"),
+        F.col("away_goals").cast("long").alias("away_goals"),
+    )
+    numbered = with_positions(keyed, canonical_order_keys())
     return numbered.select(
-        "position", "match_id", "season", "date", "home_team", "away_team", "home_goals", "away_goals"
+        "position",
+        match_id_of(F.col("date"), F.col("_home_raw"), F.col("_away_raw")).alias("match_id"),
+        "season",
+        "date",
+        "home_team",
+        "away_team",
+        "home_goals",
+        "away_goals",
     )
 
 
