@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import packing, token_counts
+from matchform.llm import decontamination, licenses, packing, secret_scan, token_counts
 from matchform.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -23,3 +23,49 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     counts = token_counts.count_tokens(docs, packing.default_tokenizer("piece_bpe_32k.model"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the base kinds, a digest of their places, and all places."""
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["rule"] < len(secret_scan.BASE_RULES))
+    kinds = F.col("spans.kind")
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("long").alias(f"n_{rule.kind}")
+        for rule in secret_scan.BASE_RULES
+    ]
+    return found.select("doc_id", *counts, F.sha2(_span_list(base), 256).alias("base_sha256"), _span_list(F.col("spans")).alias("spans"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in 10-word windows of the benchmark, and a digest of the items hit."""
+    hits = decontamination.benchmark_hits(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.flatten("hits.items")))
+    return hits.select(
+        "doc_id",
+        "n_words",
+        F.size(decontamination.hit_words(F.col("hits"))).cast("long").alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document; the score is 1 for a phrase, else the best coverage of a notice."""
+    found = licenses.license_spans(read_table(spark, tables_dir, "documents"))
+    starts, labels = F.col("phrases.start"), F.col("phrases.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(labels)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(F.concat(labels, "spans.template"))), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.coverage"), F.lit(0.0))).alias("score"),
+    )
