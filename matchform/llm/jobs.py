@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import decontamination, licenses, packing, secret_scan, token_counts
+from matchform.llm import (
+    decontamination,
+    language_id,
+    licenses,
+    packing,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    similarity_join,
+    token_counts,
+)
 from matchform.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -69,3 +79,34 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(F.concat(labels, "spans.template"))), ",").alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.coverage"), F.lit(0.0))).alias("score"),
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model learned from the three quarters that are not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.train(docs.where(~held_out), packing.default_tokenizer("piece_bpe_32k.model"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.predicted_language(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document for simple rules, and whether these and its histograms let it stay."""
+    found = quality_rules.judge_documents(read_table(spark, tables_dir, "documents"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("typical")).alias("kept"), "class_distance", "word_distance")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that a document is of good quality, learned from the two thirds of the labels that are not held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = quality_model.train(docs, labels.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), quality_model.quality_score(docs, model).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of similar texts that each document belongs to, and its number of links."""
+    return similarity_join.join_similar(read_table(spark, tables_dir, "documents"))
