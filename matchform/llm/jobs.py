@@ -14,6 +14,7 @@ from matchform.llm import (
     quality_rules,
     secret_scan,
     similarity_join,
+    substring_dedup,
     token_counts,
 )
 from matchform.sources.tables import read_table
@@ -110,3 +111,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of similar texts that each document belongs to, and its number of links."""
     return similarity_join.join_similar(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat 50-word passages of earlier ones, and a digest of the words that stay."""
+    kept = substring_dedup.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
