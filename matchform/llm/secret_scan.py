@@ -145,17 +145,19 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """All columns of ``docs`` and ``spans``: an array of ``start, rule, end, kind`` in that order.
 
     ``rule`` is the rule's place in ``rules``; spans of different rules may overlap.
+    A column ``spans`` of ``docs`` is replaced.
     """
     to_read = candidates(trigram_index(docs, rules), rules)
-    text = F.coalesce(F.col("text"), F.lit(""))
+    text = F.coalesce(F.col("doc.text"), F.lit(""))
     spans = []
     for number, rule in enumerate(rules):
         places = rule_spans(text, number, rule)
         if trigram_query(rule):
             places = F.when(F.array_contains("kinds", rule.kind), places).otherwise(F.array().cast(SPAN))
         spans.append(places)
-    joined = docs.join(to_read, F.col("doc_id").eqNullSafe(F.col("candidate")), "left")
-    return joined.select(*(docs[c] for c in docs.columns), F.array_sort(F.concat(*spans)).alias("spans"))
+    joined = docs.select(F.struct("*").alias("doc")).join(to_read, F.col("doc.doc_id").eqNullSafe(F.col("candidate")), "left")
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c != "spans"]
+    return joined.select(*kept, F.array_sort(F.concat(*spans)).alias("spans"))
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -170,3 +172,10 @@ def redacted(text: Column, spans: Column) -> Column:
         lambda a: F.concat(a["text"], F.substring(text, a["at"] + 1, F.length(text))),
     )
     return F.when(F.size(spans) > 0, done).otherwise(text)
+
+
+def redact_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``docs`` with the secrets in ``text`` replaced by their kinds in brackets; null texts stay null."""
+    found = find_secrets(docs.select(F.struct("*").alias("row"), "doc_id", "text"), rules)
+    text = redacted(F.col("text"), F.col("spans"))
+    return found.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

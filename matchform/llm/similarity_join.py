@@ -210,3 +210,14 @@ def join_similar(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99)
     return members.join(known, "node", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
+
+
+def without_similar(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
+    """``docs`` with one document of each class of similar ones, that with the smallest ``doc_id``; all columns stay.
+
+    Rows that repeat an id are one document.  Rows without an id all stay.
+    """
+    classes = join_similar(docs.where("doc_id is not null"), similarity, recall)
+    first = checkpointed(classes.where("doc_id = class_id").select(F.col("doc_id").alias("_first_of_class")).distinct())
+    kept = docs.join(first, F.col("doc_id") == F.col("_first_of_class"), "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null"))
