@@ -331,8 +331,6 @@ def season_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     rows = rows.withColumn("season", F.when(F.col("season") != "", F.col("season").cast("long")))
     rows = fail_where(rows, F.col("season").isNull(), F.concat(F.lit("no season in file name: "), F.col("source_file")))
-    # One entry per competition and season: metadata, not rows.
-    seasons = [(r[0], r[1]) for r in rows.select("competition", "season").distinct().collect()]
     store = child_path(scratch_root(spark, "archive-seasons"), "raw")
-    write_season_tables(rows, store, seasons)
+    write_season_tables(rows, store, rows.select("competition", "season"))
     return read_season_store(spark, store)

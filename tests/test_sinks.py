@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchform.schemas import RAW_SCHEMA
-from matchform.sources.season_store import read_season_store, season_path, write_season_tables
+from matchform.sources.season_store import read_season_store, season_versions, write_season_tables
 from matchform.sources.sinks import publish_table
 
 
@@ -36,15 +36,44 @@ def test_publish_refuses_overwrite_when_off(spark, scratch):
     assert spark.read.parquet(path).count() == 1
 
 
+def seasons(spark, *keys):
+    return spark.createDataFrame(keys, "competition string, season bigint")
+
+
+def stored_counts(spark, store):
+    return {(r[0], r[1]): r[2] for r in read_season_store(spark, store).groupBy("competition", "season").count().collect()}
+
+
 def test_season_tables_replace_whole_seasons_and_leave_others(spark, scratch):
     store = os.path.join(scratch, "raw")
     both = raw_rows(spark, "AAA", 2023, 3).unionByName(raw_rows(spark, "BBB", 2023, 2))
-    write_season_tables(both, store, [("AAA", 2023), ("BBB", 2023)])
+    write_season_tables(both, store, seasons(spark, ("AAA", 2023), ("BBB", 2023)))
     # A new pull of AAA 2023 with fewer rows, and an empty pull of AAA 2024.
-    write_season_tables(raw_rows(spark, "AAA", 2023, 1), store, [("AAA", 2023), ("AAA", 2024)])
-    counts = {(r[0], r[1]): r[2] for r in read_season_store(spark, store).groupBy("competition", "season").count().collect()}
-    assert counts == {("AAA", 2023): 1, ("BBB", 2023): 2}
-    assert spark.read.parquet(season_path(store, "AAA", 2024)).count() == 0
-    assert tuple(spark.read.parquet(season_path(store, "BBB", 2023)).columns) == tuple(RAW_SCHEMA.fieldNames())
+    write_season_tables(raw_rows(spark, "AAA", 2023, 1), store, seasons(spark, ("AAA", 2023), ("AAA", 2024)))
+    assert stored_counts(spark, store) == {("AAA", 2023): 1, ("BBB", 2023): 2}
+    assert season_versions(spark, store).count() == 3
+    assert tuple(read_season_store(spark, store).columns) == ("competition", "season", *RAW_SCHEMA.fieldNames())
     with pytest.raises(FileExistsError):
-        write_season_tables(raw_rows(spark, "BBB", 2023, 5), store, [("BBB", 2023)], overwrite=False)
+        write_season_tables(raw_rows(spark, "BBB", 2023, 5), store, seasons(spark, ("BBB", 2023)), overwrite=False)
+    write_season_tables(raw_rows(spark, "BBB", 2023, 0), store, seasons(spark, ("BBB", 2023)))
+    assert stored_counts(spark, store) == {("AAA", 2023): 1}
+
+
+def test_codes_with_special_characters_keep_their_rows(spark, scratch):
+    store = os.path.join(scratch, "raw")
+    for code in ("A:B", "A/B", "50%", "a b"):
+        write_season_tables(raw_rows(spark, code, 2023, 3), store, seasons(spark, (code, 2023)))
+    assert stored_counts(spark, store) == {(code, 2023): 3 for code in ("A:B", "A/B", "50%", "a b")}
+
+
+def test_a_failed_season_write_keeps_the_old_season(spark, scratch):
+    store = os.path.join(scratch, "raw")
+    write_season_tables(raw_rows(spark, "AAA", 2023, 3), store, seasons(spark, ("AAA", 2023)))
+    failing = raw_rows(spark, "AAA", 2023, 5).withColumn("home_team", F.raise_error(F.lit("boom")).cast("string"))
+    with pytest.raises(Exception, match="boom"):
+        write_season_tables(failing, store, seasons(spark, ("AAA", 2023)))
+    # The rows are complete here, but the versions that would name them are not.
+    broken = seasons(spark, ("AAA", 2023)).withColumn("season", F.raise_error(F.lit("late")).cast("long"))
+    with pytest.raises(Exception, match="late"):
+        write_season_tables(raw_rows(spark, "AAA", 2023, 5), store, broken)
+    assert stored_counts(spark, store) == {("AAA", 2023): 3}
