@@ -7,31 +7,22 @@ the job, because a silently missing date would reorder a team's history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A trailing zone designator: Z, or an offset such as +01:00, +0100 or +01.
-_ZONE_SUFFIX = r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$"
-_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-
-
-_UTC_ZONES = {"UTC", "ETC/UTC", "Z", "GMT", "ETC/GMT", "+00:00", "UCT", "ZULU", "UNIVERSAL"}
-
-
-def _session_is_utc() -> bool:
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        return False
-    zone = spark.conf.get("spark.sql.session.timeZone", "") or ""
-    return zone.upper() in _UTC_ZONES
+# A date, with or without a time of day, its seconds and their fraction, and a zone.
+_ISO_8601 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
 
 
 def _as_utc_text(text: Column) -> Column:
-    """Pin naive ISO text to UTC by appending ``Z``, so no session zone applies."""
+    """ISO-8601 text with its seconds and zone spelled out, so no session zone applies; null for other text."""
     t = F.trim(text)
-    t = F.when(t.rlike(_DATE_ONLY), F.concat(t, F.lit(" 00:00:00"))).otherwise(t)
-    return F.when(t.rlike(_ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    rest = F.substring(t, 17, 64)  # what follows the minutes
+    seconds = F.when(rest.startswith(":"), rest).otherwise(F.concat(F.lit(":00"), rest))
+    zoned = F.upper(rest).endswith("Z") | rest.contains("+") | rest.contains("-")
+    minutes = F.when(F.length(t) == 10, F.concat(t, F.lit("T00:00"))).otherwise(F.concat(F.substring(t, 1, 10), F.lit("T"), F.substring(t, 12, 5)))
+    return F.when(t.rlike(_ISO_8601), F.concat(minutes, F.upper(seconds), F.when(zoned, F.lit("")).otherwise(F.lit("Z"))))
 
 
 def _ntz_as_utc(c: Column) -> Column:
@@ -53,9 +44,6 @@ def coerce_utc(c: Column, dtype: T.DataType | None = None) -> Column:
         return _ntz_as_utc(c)
     if isinstance(dtype, T.DateType):
         return _ntz_as_utc(c.cast("timestamp_ntz"))
-    if _session_is_utc():
-        # Naive text already reads as UTC, so the plain cast is exact and cheapest.
-        return c.cast("string").try_cast("timestamp")
     return _as_utc_text(c.cast("string")).try_cast("timestamp")
 
 

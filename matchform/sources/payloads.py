@@ -42,9 +42,16 @@ def parse_body(body: Column) -> Column:
     """The ``matches`` list of a JSON document body, read with the fixed payload schema.
 
     Fields outside the schema are ignored, a JSON number becomes its text, a
-    missing field is null.  A body that is not valid JSON fails the job.
+    missing field is null.  A body that is not one valid JSON document fails the
+    job: also an empty one, and one with text after the document.
     """
-    return F.from_json(body, PAYLOAD_BODY_DDL, {"mode": "FAILFAST"}).getField("matches")
+    # As the only element of a list, a body can be neither missing nor followed by anything.
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<{PAYLOAD_BODY_DDL}>>", {"mode": "FAILFAST"})
+    one = F.transform(
+        F.array(listed),
+        lambda docs: F.when(F.size(docs) != 1, F.raise_error(F.lit("landed body is not one JSON document"))).otherwise(F.get(docs, F.lit(0)).getField("matches")),
+    )
+    return F.get(one, F.lit(0))
 
 
 def parse_landed_texts(texts: DataFrame) -> DataFrame:

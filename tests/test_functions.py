@@ -86,3 +86,16 @@ def test_flatten_keeps_null_elements_and_drops_empty_lists(spark):
     )
     rows = sorted(tuple(r) for r in flatten_matches(docs).collect())
     assert rows == [(3, 0, None, None, None, None, None), (4, 0, "d", None, "B", "1", None)]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_kickoffs_read_alike_in_every_session_zone(spark, zone):
+    values = ["12:30", "2019-08-10T14:00Z", "2019-08-10 14:00:00", "2019-08-10T15:00:00.0+01:00", "2019-08-10", "2019", "2019-08-10T14:00:00 Europe/Paris", "TBD", "", None]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = [r[0] for r in one_column(spark, values).select(F.unix_seconds(coerce_utc(F.col("v")))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    two = 1565445600  # 2019-08-10 14:00 UTC
+    assert got == [None, two, two, two, two - 14 * 3600, None, None, None, None, None]

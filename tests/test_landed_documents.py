@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchform.plans.ingest import ingest_documents
-from matchform.sources.payloads import read_landed_documents
+from matchform.sources.payloads import parse_landed_texts, read_landed_documents
 from matchform.sources.season_store import read_season_store
 from matchform.streaming.season_ingest import landed_files_stream, start_season_ingest
 
@@ -78,3 +78,20 @@ def test_landed_files_stream(spark, landing, scratch):
     start_season_ingest(landed_files_stream(spark, landing), store, checkpoint, available_now=True).awaitTermination()
     rows = sorted((r["competition"], r["home_team"], r["home_goals"]) for r in read_season_store(spark, store).collect())
     assert rows == [("AAA", "East", None), ("AAA", "Ñorth", 3)]
+
+
+def landed_text(spark, body):
+    path = "competition=A/season=2023/pulled_at=20240101T000000Z.json"
+    return parse_landed_texts(spark.createDataFrame([(1, path, body)], "doc_id bigint, path string, body string"))
+
+
+def test_whole_documents_parse_from_text(spark):
+    assert landed_text(spark, ' {"season": 1, "matches": []}\n').first()["matches"] == []
+    assert landed_text(spark, '{"season": 1}').first()["matches"] is None
+
+
+# Deliberately broken bodies, made up for the test.
+@pytest.mark.parametrize("body", ["", "  ", '{"matches": []} tail', '{"matches": []}{"matches": []}', '{"matches": []}, {}', '{"matches": ['])
+def test_bodies_that_are_not_one_document_fail(spark, body):
+    with pytest.raises(Exception, match="MALFORMED_RECORD|not one JSON document"):
+        landed_text(spark, body).collect()
