@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from matchform.schemas import HISTORY_COLUMNS, MATCH_COLUMNS
 UNPLAYED_MODES = ("error", "zero", "drop")
 
 
-def team_history(matches: DataFrame, unplayed: str = "error") -> DataFrame:
+def team_history(matches: DataFrame, unplayed: str = "error", keep: Sequence[str] = ()) -> DataFrame:
     """Each fixture as a home row (``is_home`` 1) and a mirrored away row (``is_home`` 0).
 
     The rows carry goals for and against, 0/1 ``win``, ``draw``, ``loss``,
@@ -21,6 +23,7 @@ def team_history(matches: DataFrame, unplayed: str = "error") -> DataFrame:
     strictly into a UTC timestamp.  ``unplayed`` decides what a fixture with a
     missing score does: ``"error"`` fails the job, ``"zero"`` keeps it with zero
     flags and points and a null goal difference, ``"drop"`` leaves it out.
+    ``keep`` names further columns of the fixture that both rows carry.
 
     The unpivot is a generator over one scan, so M fixtures give 2M rows with
     no join and no shuffle.
@@ -61,7 +64,7 @@ def team_history(matches: DataFrame, unplayed: str = "error") -> DataFrame:
             hg.alias("goals_against"),
         ),
     )
-    rows = src.select(F.col("match_id"), F.col("date"), F.inline(sides))
+    rows = src.select(F.col("match_id"), F.col("date"), *keep, F.inline(sides))
     gf, ga = F.col("goals_for"), F.col("goals_against")
     win, draw, loss = outcome_flags(gf, ga)
     rows = rows.withColumns({"win": win, "draw": draw, "loss": loss})
@@ -72,4 +75,4 @@ def team_history(matches: DataFrame, unplayed: str = "error") -> DataFrame:
             "clean_sheet": clean_sheet_flag(ga),
         }
     )
-    return rows.select(*HISTORY_COLUMNS)
+    return rows.select(*HISTORY_COLUMNS, *keep)

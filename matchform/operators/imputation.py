@@ -19,10 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchform.functions.calendar import MICROS_PER_DAY, utc_micros
 from matchform.functions.parsing import coerce_utc
 from matchform.operators.checks import require_columns
 from matchform.schemas import COLD_START_DEFAULTS, DEFAULT_DAYS_REST
@@ -133,3 +134,36 @@ def impute_with_training_means(history: DataFrame, cutoff: Column | str) -> Data
     limit = coerce_utc(F.lit(cutoff)) if isinstance(cutoff, str) else cutoff
     training = history.filter(F.col("date") < limit)
     return new_team_imputation(history, fit_fill_values(training, rolling_columns(history)))
+
+
+SPAN_DAYS = 30
+
+
+def fills_before_kickoff(history: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """For each ``date`` of ``history``, every rolling column's fill from rows with an earlier date only.
+
+    The rows are first summed by kickoff.  The running sums are taken within spans
+    of 30 days, to which the totals of earlier spans are added, so only the spans
+    themselves, a dozen a year, pass through one task.
+    """
+    cols = list(columns) if columns is not None else rolling_columns(history)
+    require_columns(history, ["date", *cols], "fills_before_kickoff")
+    sums = {f"sum_{c}": F.sum(_value(history, c).cast("decimal(38,18)")) for c in cols}
+    sums |= {f"count_{c}": F.count(_value(history, c)) for c in cols}
+    kickoffs = history.filter(F.col("date").isNotNull()).groupBy("date").agg(*[v.alias(k) for k, v in sums.items()])
+    kickoffs = kickoffs.withColumn("_span", F.floor(utc_micros(F.col("date")) / (SPAN_DAYS * MICROS_PER_DAY)))
+    spans = kickoffs.groupBy("_span").agg(*[F.sum(k).alias(k) for k in sums])
+
+    def running(window) -> list[Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return [F.coalesce(F.sum(k).over(earlier), F.lit(0)).alias(k) for k in sums]
+
+    before = spans.select("_span", *running(Window.orderBy("_span"))).withColumnsRenamed({k: f"earlier_{k}" for k in sums})
+    within = kickoffs.select("date", "_span", *running(Window.partitionBy("_span").orderBy("date")))
+    joined = within.join(before, "_span")
+
+    def total(name: str) -> Column:
+        return (F.col(name) + F.col(f"earlier_{name}")).cast("double")
+
+    means = {c: F.try_divide(total(f"sum_{c}"), total(f"count_{c}")) for c in cols}
+    return joined.select("date", *[F.coalesce(m, F.lit(cold_start_default(c))).alias(c) for c, m in means.items()])

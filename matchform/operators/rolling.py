@@ -284,3 +284,22 @@ def add_prior_means(
         flagged.filter(F.col("_hot")).drop("_hot"), specs, False, _window_order(history.columns), chunk_rows
     )
     return _output(history, ordinary.unionByName(split, allowMissingColumns=True), list(means))
+
+
+def add_competition_form(history: DataFrame, window_size: int = 5) -> DataFrame:
+    """Win rate and goals over the previous N matches of a team's current stint in one competition.
+
+    A stint is an unbroken run of a team's rows in one ``competition``; it goes on
+    across seasons, and a return to an earlier competition starts a new one.  The
+    first row of a stint has nulls.  Stints are numbered and averaged within the
+    one shuffle by team.
+    """
+    validate_window_size(window_size, "add_competition_form")
+    require_columns(history, (*FORM_REQUIRED, "competition"), "add_competition_form")
+    team_w = _team_window(history.columns)
+    moved = ~F.col("competition").eqNullSafe(F.lag("competition").over(team_w))
+    out = _by_team(history).withColumn("_moved", moved.cast("int"))
+    out = out.withColumn("_stint", F.sum("_moved").over(team_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    stint_w = Window.partitionBy("team", _SPREAD, "_stint").orderBy(*_window_order(history.columns))
+    means = {f.name: _named(_prior_mean(f.metric, stint_w, window_size)) for f in FEATURES if f.group == "form"}
+    return _output(history, out.withColumns(means), list(means))

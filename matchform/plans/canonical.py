@@ -27,7 +27,7 @@ from matchform.operators.ordering import canonical_order as canonical_order_keys
 from matchform.operators.ordering import raw_order as raw_order_keys
 from matchform.operators.ordering import with_positions
 from matchform.schemas import CANONICAL_COLUMNS, RAW_COLUMNS, RAW_MATCH_COLUMNS
-from matchform.sources.season_files import season_file_rows
+from matchform.sources.season_files import list_season_files, read_season_files, season_file_rows
 from matchform.sources.sinks import child_path, publish_table, scratch_root
 from matchform.sources.tables import read_table
 
@@ -123,9 +123,22 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_unified(union: DataFrame, path: str) -> DataFrame:
-    """Publish the unified table sorted by kickoff, file and row; return it read back."""
-    publish_table(union.orderBy(*raw_order_keys()).select(*RAW_COLUMNS), path)
-    return union.sparkSession.read.parquet(path)
+    """Publish the unified table sorted by kickoff, file and row, audit it and return it read back.
+
+    A written table with other columns or another number of rows than ``union``
+    fails.  Null dates are allowed; ``audit_unified`` counts them.
+    """
+    publish_table(union.select(*FILE_KEY, *RAW_COLUMNS).orderBy(*raw_order_keys()).select(*RAW_COLUMNS), path)
+    table = union.sparkSession.read.parquet(path)
+    audit, expected = audit_unified(table).first(), union.count()
+    if not audit["columns_ok"] or audit["row_count"] != expected:
+        raise RuntimeError(f"{path}: {audit['row_count']} rows of {table.columns}, expected {expected} of {list(RAW_COLUMNS)}")
+    return table
+
+
+def unify_season_folder(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """From a folder of season files, whose goal columns may differ in type, to the audited unified table at ``path``."""
+    return write_unified(coerce_raw(read_season_files(spark, list_season_files(spark, root))), path)
 
 
 CANONICAL_SORT = ("season", "date", "home_team", "away_team")

@@ -22,7 +22,9 @@ from matchform.functions.parsing import coerce_utc
 from matchform.operators.checks import require_columns, validate_window_size
 from matchform.operators.history import team_history as unpivot_history
 from matchform.operators.imputation import (
+    cold_start_default,
     cold_start_defaults as cold_start_table,
+    fills_before_kickoff,
     fit_fill_values,
     impute_columns,
     impute_with_training_means,
@@ -33,6 +35,7 @@ from matchform.operators.ordering import history_order as history_order_keys
 from matchform.operators.ordering import match_order as match_order_keys
 from matchform.operators.ordering import with_positions
 from matchform.operators.rolling import (
+    add_competition_form,
     add_days_rest,
     add_extended_rolling_features,
     add_prior_means,
@@ -41,8 +44,9 @@ from matchform.operators.rolling import (
     add_venue_splits,
 )
 from matchform.operators.widen import match_level_features, pair_sides
-from matchform.schemas import MATCH_COLUMNS, ROLLING_COLUMNS
+from matchform.schemas import DEFAULT_DAYS_REST, MATCH_COLUMNS, MATCH_FEATURE_COLUMNS, ROLLING_COLUMNS, SIDE_VALUES
 from matchform.session import checkpointed
+from matchform.sources.sinks import child_path, publish_table, scratch_root
 from matchform.sources.tables import read_table
 
 DEFAULT_WINDOW = 5
@@ -85,6 +89,23 @@ def build_match_features(
     return match_level_features(impute(history, fills))
 
 
+def build_point_in_time_features(matches: DataFrame, window_size: int = DEFAULT_WINDOW, unplayed: str = "drop") -> DataFrame:
+    """The match feature table, each gap filled only from matches before the fixture's kickoff.
+
+    Later fixtures never change an earlier row.  Where no earlier match has a
+    value, and for fixtures without a date, the column's fixed default is used.
+    """
+    history = checkpointed(build_team_form_history(matches, window_size, unplayed))
+    fills = fills_before_kickoff(history, ROLLING_COLUMNS)
+    flagged = history.withColumn("is_new_team", F.col("days_rest").isNull().cast("long"))
+    flagged = flagged.withColumn("days_rest", F.coalesce("days_rest", F.lit(DEFAULT_DAYS_REST).cast("long")))
+    paired = pair_sides(flagged, SIDE_VALUES, "build_point_in_time_features").join(fills, "date", "left")
+    filled = {
+        f"{side}_{c}": F.coalesce(f"{side}_{c}", c, F.lit(cold_start_default(c))) for side in ("home", "away") for c in ROLLING_COLUMNS
+    }
+    return paired.withColumns(filled).select(*MATCH_FEATURE_COLUMNS)
+
+
 def select_fixtures(features: DataFrame, match_ids: Iterable | DataFrame) -> DataFrame:
     """Keep the fixtures whose ``match_id`` is chosen; unknown ids give no row, repeats one.
 
@@ -203,24 +224,34 @@ def days_rest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return add_days_rest(_history(spark, tables_dir)).select(*KEY_COLUMNS, "days_rest")
 
 
-def team_form_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The enriched per-team history, before imputation."""
+def _published(rows: DataFrame, name: str, order: list) -> DataFrame:
+    path = child_path(scratch_root(rows.sparkSession, name), name)
+    publish_table(rows, path, sort_by=order)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _form_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_team_form_history(read_matches(spark, tables_dir))
 
 
+def team_form_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the enriched per-team history, before imputation, sorted by kickoff, fixture id and home row first."""
+    return _published(_form_history(spark, tables_dir), "team_form_history", history_order_keys())
+
+
 def league_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-table mean of each rolling column (one row)."""
-    return league_means_row(team_form_history(spark, tables_dir), ROLLING_COLUMNS)
+    return league_means_row(_form_history(spark, tables_dir), ROLLING_COLUMNS)
 
 
 def cold_start_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each rolling column's mean and fill."""
-    return cold_start_table(team_form_history(spark, tables_dir), ROLLING_COLUMNS)
+    return cold_start_table(_form_history(spark, tables_dir), ROLLING_COLUMNS)
 
 
 def new_team_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-team history with gaps filled by whole-table means."""
-    return impute(team_form_history(spark, tables_dir))
+    return impute(checkpointed(_form_history(spark, tables_dir)))
 
 
 TRAINING_CUTOFF = "2024-08-01 00:00:00"
@@ -228,12 +259,23 @@ TRAINING_CUTOFF = "2024-08-01 00:00:00"
 
 def train_period_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-team history filled with means fitted before 2024-08-01 UTC only."""
-    return impute_with_training_means(team_form_history(spark, tables_dir), TRAINING_CUTOFF)
+    return impute_with_training_means(checkpointed(_form_history(spark, tables_dir)), TRAINING_CUTOFF)
 
 
 def match_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship table: one pre-match feature row per played fixture."""
-    return build_match_features(read_matches(spark, tables_dir))
+    """Publish the flagship table, one pre-match feature row per played fixture, sorted by kickoff and fixture id."""
+    return _published(build_match_features(read_matches(spark, tables_dir)), "match_features", match_order_keys())
+
+
+def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table with fills that never look ahead of a fixture's kickoff."""
+    return build_point_in_time_features(read_matches(spark, tables_dir))
+
+
+def competition_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form of the clubs of ``pyramid_results``, restarted at each change of competition."""
+    history = unpivot_history(read_table(spark, tables_dir, "pyramid_results"), unplayed="drop", keep=["competition"])
+    return add_competition_form(history, DEFAULT_WINDOW).select("match_id", "is_home", "team", "competition", "date", *ROLLING_COLUMNS[:3])
 
 
 SEASON = 2024
@@ -241,7 +283,7 @@ SEASON = 2024
 
 def season_match_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows of season 2024, computed from the whole history."""
-    return in_season(match_features(spark, tables_dir), SEASON)
+    return in_season(build_match_features(read_matches(spark, tables_dir)), SEASON)
 
 
 def window_sweep_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,7 +313,8 @@ def history_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each match feature row's place in the feature table's order."""
-    numbered = with_positions(match_features(spark, tables_dir), match_order_keys())
+    fixtures = pair_sides(_history(spark, tables_dir), (), "match_order")
+    numbered = with_positions(fixtures, match_order_keys())
     return numbered.select("position", "match_id", "date")
 
 
@@ -324,8 +367,6 @@ def new_team_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rest_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days of rest with a team's first match given the default of seven."""
-    from matchform.schemas import DEFAULT_DAYS_REST
-
     rest = days_rest(spark, tables_dir)
     return rest.withColumn("days_rest", F.coalesce(F.col("days_rest"), F.lit(DEFAULT_DAYS_REST).cast("long")))
 
@@ -357,9 +398,6 @@ def side_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_level_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home and away rows paired per fixture before any gap is filled (the values stay null)."""
-    from matchform.operators.widen import pair_sides
-    from matchform.schemas import MATCH_FEATURE_COLUMNS, SIDE_VALUES
-
-    history = team_form_history(spark, tables_dir)
+    history = _form_history(spark, tables_dir)
     flagged = history.withColumn("is_new_team", F.col("days_rest").isNull().cast("long"))
     return pair_sides(flagged, SIDE_VALUES, "match_level_join").select(*MATCH_FEATURE_COLUMNS)

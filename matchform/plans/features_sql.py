@@ -277,3 +277,39 @@ SELECT {_WIDE_COLUMNS} FROM (
 
 
 MATCH_LEVEL_JOIN_SQL = _unfilled_wide()
+
+_PYRAMID_SOURCE = RESULTS_SOURCE.replace("FROM results", "FROM pyramid_results")
+
+COMPETITION_FORM_SQL = f"""WITH {_HISTORY_TEMPLATE.format(source=_PYRAMID_SOURCE).strip()},
+stays AS (
+  SELECT *, CAST(competition IS DISTINCT FROM lag(competition) OVER (PARTITION BY team {_WINDOW_ORDER}) AS BIGINT) AS moved
+  FROM hist JOIN (SELECT match_id, competition FROM pyramid_results) USING (match_id)
+),
+stints AS (
+  SELECT *, sum(moved) OVER (PARTITION BY team {_WINDOW_ORDER} ROWS UNBOUNDED PRECEDING) AS stint FROM stays
+)
+SELECT match_id, is_home, team, competition, date,
+       CASE WHEN team IS NOT NULL THEN {_prior("win", 5, "team, stint")} END AS rolling_win_rate,
+       CASE WHEN team IS NOT NULL THEN {_prior("goals_for", 5, "team, stint")} END AS rolling_goals_for_avg,
+       CASE WHEN team IS NOT NULL THEN {_prior("goals_against", 5, "team, stint")} END AS rolling_goals_against_avg
+FROM stints"""
+
+
+def _point_in_time() -> str:
+    sums = ", ".join(f"sum(CAST({f.name} AS DECIMAL(38,18))) AS s_{f.name}, count({f.name}) AS n_{f.name}" for f in FEATURES)
+    means = ", ".join(f"CAST(sum(s_{f.name}) OVER earlier AS DOUBLE) / NULLIF(sum(n_{f.name}) OVER earlier, 0) AS {f.name}" for f in FEATURES)
+    values = []
+    for side in ("home", "away"):
+        values += [f"COALESCE(u.{side}_{f.name}, fills.{f.name}, {f.default}) AS {side}_{f.name}" for f in FEATURES]
+        values += [f"COALESCE(u.{side}_days_rest, 7) AS {side}_days_rest", f"u.{side}_is_new_team"]
+    return f"""WITH {_form_ctes(5).strip()},
+kickoffs AS (SELECT date, {sums} FROM form WHERE date IS NOT NULL GROUP BY date),
+fills AS (
+  SELECT date, {means} FROM kickoffs
+  WINDOW earlier AS (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT u.match_id, u.date, u.home_team, u.away_team, {", ".join(values)}
+FROM ({MATCH_LEVEL_JOIN_SQL}) AS u LEFT JOIN fills ON u.date = fills.date"""
+
+
+POINT_IN_TIME_FEATURES_SQL = _point_in_time()

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import pandas as pd
+import pyarrow.parquet as pq
 
-TABLES = ("results", "season_rows", "payloads", "payload_texts", "competitions")
+TABLES = ("results", "pyramid_results", "season_rows", "payloads", "payload_texts", "competitions")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -57,3 +59,10 @@ def assert_same(df, con, sql: str) -> None:
     for i, (g, w) in enumerate(zip(got, want)):
         if g != w:
             raise AssertionError(f"row {i} differs:\n spark  {g}\n duckdb {w}")
+
+
+def stored_rows(path: str, *columns: str) -> list[tuple]:
+    """Values of a stored table in the order of its files and their rows."""
+    files = sorted(f for f in os.listdir(path) if f.endswith(".parquet"))
+    tables = [pq.read_table(os.path.join(path, f), columns=list(columns)) for f in files]
+    return [tuple(r[c] for c in columns) for t in tables for r in t.to_pylist()]

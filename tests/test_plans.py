@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 
+import pytest
+from compare import stored_rows
+
 from matchform.plans import features
-from matchform.plans.features import build_team_form_history, read_matches
+from matchform.plans.features import build_match_features, build_team_form_history, read_matches
 
 
 def physical(df) -> str:
@@ -17,7 +21,7 @@ def optimized(df) -> str:
 
 
 def test_feature_plan_stays_in_the_jvm(spark, sf001):
-    plan = physical(features.match_features(spark, sf001))
+    plan = physical(build_match_features(read_matches(spark, sf001)))
     assert "Python" not in plan
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
@@ -63,3 +67,11 @@ def _nodes(df):
 def test_played_filter_reaches_the_scan(spark, sf001):
     plan = physical(features.team_history(spark, sf001))
     assert "PushedFilters: [IsNotNull(home_goals), IsNotNull(away_goals)]" in plan
+
+
+@pytest.mark.parametrize("job,last", [(features.match_features, None), (features.team_form_history, "is_home")])
+def test_published_feature_tables_are_stored_in_order(spark, sf001, job, last):
+    folder = os.path.dirname(job(spark, sf001).inputFiles()[0].removeprefix("file://"))
+    rows = stored_rows(folder, "date", "match_id", *([last] if last else []))
+    keys = [(d is None, d or 0, m, *(-x for x in rest)) for d, m, *rest in rows]
+    assert keys and keys == sorted(keys)

@@ -6,7 +6,10 @@ import os
 
 import pytest
 
-from matchform.plans.canonical import coerce_raw
+from compare import stored_rows
+
+from matchform.plans.canonical import coerce_raw, unify_season_folder
+from matchform.schemas import RAW_COLUMNS
 from matchform.sources.season_files import is_season_file_name, list_season_files, read_season_files
 
 RAW = "date string, home_team string, away_team string, {goals}, pull_timestamp string, data_source string"
@@ -41,6 +44,15 @@ def test_files_with_text_and_integer_goals_unify(spark, scratch):
     assert sorted(tuple(r) for r in rows) == [("A", 2, 1), ("B", 3, 0)]
 
 
+def test_folder_becomes_one_sorted_table(spark, scratch):
+    root, path = os.path.join(scratch, "raw"), os.path.join(scratch, "unified")
+    write(spark, f"{root}/matches_2019.parquet", [("2019-08-10 14:00:00", "A", "B", "2.0", "n/a", "t", "feed"), ("TBD", "C", "D", None, None, "t", "feed")])
+    write(spark, f"{root}/deeper/matches_2018.parquet", [("2018-08-10T14:00:00Z", "B", "A", 3, 0, "t", None)], goals="home_goals bigint, away_goals bigint")
+    table = unify_season_folder(spark, root, path)
+    assert tuple(table.columns) == RAW_COLUMNS
+    assert stored_rows(path, "home_team", "home_goals", "away_goals") == [("B", 3, 0), ("A", 2, None), ("C", None, None)]
+
+
 def test_file_lacking_a_column_is_named(spark, scratch):
     root = os.path.join(scratch, "raw")
     spark.createDataFrame([("2019-08-10 14:00:00", "A")], "date string, home_team string").write.parquet(
