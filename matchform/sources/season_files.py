@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import fnmatch
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,8 @@ def list_season_files(spark: SparkSession, root: str) -> list[str]:
 
 
 NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+# Files whose schemas are read side by side; each is a small Spark job of its own.
+SCHEMA_READERS = 16
 
 
 def _file_schema(spark: SparkSession, path: str):
@@ -120,8 +123,9 @@ def read_season_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     groups: dict[str, list[str]] = {}
     kinds: dict[str, object] = {}
-    for path in paths:
-        schema = _file_schema(spark, path)
+    with ThreadPoolExecutor(SCHEMA_READERS) as readers:
+        schemas = list(readers.map(lambda path: _file_schema(spark, path), paths))
+    for path, schema in zip(paths, schemas, strict=True):
         missing = [c for c in RAW_COLUMNS if c not in schema.fieldNames()]
         if missing:
             raise ValueError(f"{path}: missing columns {missing}")
