@@ -4,24 +4,27 @@ The join follows chosen paths.  A set is represented by ``TOKENS`` smallest
 hashes, of which two sets share a part equal to their similarity.  From a root,
 each node of a path picks a few of these tokens at random; sets go on together
 where they share a picked token.  Unlike sets part soon, like ones stay together
-in most runs.  Buckets with few sets are compared in full; larger ones are split
-once more, up to ``DEPTH`` times.  Runs are repeated until the wanted recall.
-
-What is left in a large bucket are mostly near copies of one text.  There each
-set is compared to the bucket's leaders: its first sets, and those like no
-earlier leader.  So such a group stays connected without all its pairs.  Buckets
-are split over tasks in chunks that share their first set.
-
-Every link is checked on the whole sets.  Documents with equal sets are one node
-of the join.  Texts under five words have one shingle.  Null and empty texts have
-none and stay alone.  Other columns are ignored; repeated rows are one class.
+in most runs.  Buckets with few sets are compared; larger ones are split once
+more, up to ``DEPTH`` times.  Runs are repeated until the wanted recall.
+
+Sets that look alike in a bucket, directly or over others, are one group.  Within
+a group every two whole sets are compared, so no link between its texts is lost.
+Only each set's number of links and its class leave a comparison, never the
+pairs, of which a group of near copies has very many.  Large buckets and groups
+are cut into blocks, and every two blocks meet in a task of their own.
+
+Documents with equal sets are one node of the join.  Texts under five words have
+one shingle.  Null and empty texts have none and stay alone.  Other columns are
+ignored; repeated rows are one class.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +39,10 @@ SHINGLE_WORDS = 5
 TOKENS = 128
 DEPTH = 3
 SMALL_BUCKET = 200
-LEADERS = 32
-CHUNK = 5000
+CHUNK = 5000  # sketches in a block of a bucket
+BLOCK = 1000  # whole sets in a block of a group
+BLOCK_BYTES = 32 << 20
+COLUMNS = 4096  # shingles that are counted at a time
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -106,44 +111,87 @@ def _paths(nodes: DataFrame, similarity: float) -> DataFrame:
     return nodes.select("node", "sketch", "paths").mapInArrow(step, "node binary, path long")
 
 
-def _leaf_links(rows: DataFrame, least: float, sure: float) -> DataFrame:
-    """Likely links within buckets; ``rows`` (``bucket, chunk, node, sketch``) must hold each bucket together, sorted."""
+def connected(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of ``size`` members the first one it is connected to; ``linked(i, others)`` tells which are linked to i."""
+    root, left = np.arange(size), np.arange(size)
+    while len(left):
+        first, left = left[0], left[1:]
+        todo = [first]
+        while todo and len(left):
+            near = linked(todo.pop(), left)
+            root[left[near]] = first
+            todo += left[near].tolist()
+            left = left[~near]
+    return root
+
+
+def similar_sets(sets: list[np.ndarray], split: int, similarity: float) -> np.ndarray:
+    """Which sets are similar, as a matrix: those before ``split`` to those after it, or all to all if it is 0."""
+    n, sizes = len(sets), np.array([len(s) for s in sets])
+    shingles, row = np.concatenate(sets), np.repeat(np.arange(n), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, row = shingles[order], row[order]
+    column = np.cumsum(np.append(False, shingles[1:] != shingles[:-1]))
+    shared = np.bincount(column) > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    above, beside = (slice(0, split), slice(split, n)) if split else (slice(0, n), slice(0, n))
+    both = np.zeros((len(sizes[above]), len(sizes[beside])), np.float32)
+    for low in range(0, int(shared.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [low, low + COLUMNS])
+        has = np.zeros((n, column[b - 1] - low + 1), np.float32)
+        has[row[a:b], column[a:b] - low] = 1
+        both += has[above] @ has[beside].T
+    like = both >= similarity * (sizes[above, None] + sizes[beside] - both)
+    if not split:
+        np.fill_diagonal(like, False)
+        return like
+    every = np.zeros((n, n), bool)
+    every[above, beside], every[beside, above] = like, like.T
+    return every
+
+
+def _in_blocks(rows: DataFrame, compare: Callable[[list[bytes], int], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Compare the nodes of each key of ``rows`` (``key, node, value, blocks``), every two blocks in a task of their own.
+
+    ``compare`` gets the values and the place where the second block begins, 0
+    for a block with itself.  It gives for each value a connected one, and its
+    number of links, which become ``a, b, n``.
+    """
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, names, leaders, n, seen = None, [], np.zeros((LEADERS, TOKENS), np.uint32), 0, 0
-        for batch in batches:
-            a: list[bytes] = []
-            b: list[bytes] = []
-            for path, chunk, node, sketch in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (path, chunk) != bucket:
-                    bucket, names, n, seen = (path, chunk), [], 0, 0
-                tokens = np.frombuffer(sketch, np.uint32)
-                like = (leaders[:n] == tokens).mean(axis=1)
-                close = np.flatnonzero(like >= least)
-                if seen >= LEADERS:
-                    close = close[np.argsort(-like[close], kind="stable")[:3]]
-                a += [node] * len(close)
-                b += [names[i] for i in close]
-                if seen < LEADERS or not n or like.max() < sure:
-                    if n == len(leaders):
-                        leaders = np.vstack([leaders, np.zeros_like(leaders)])
-                    leaders[n] = tokens
-                    names.append(node)
-                    n += 1
-                seen += 1
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
-
-    return rows.select("path", "chunk", "node", "sketch").mapInArrow(compare, "a binary, b binary")
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        found: list[tuple[bytes, bytes, int]] = []
+
+        def ready() -> pa.RecordBatch:
+            a, b, n = zip(*found, strict=True) if found else ((), (), ())
+            return pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary()), pa.array(n, pa.int64())], ["a", "b", "n"])
+
+        for (_, i, j), pair in groupby(each, itemgetter(0, 1, 2)):
+            _, _, _, own, nodes, values = zip(*pair, strict=True)
+            split = own.count(i) if i < j else 0
+            if len(nodes) == 1 or i < j and split in (0, len(nodes)):
+                continue
+            root, n = compare(values, split)
+            found += [(nodes[k], nodes[root[k]], int(n[k])) for k in np.flatnonzero((root != np.arange(len(nodes))) | (n > 0))]
+            if len(found) > 10_000:
+                yield ready()
+                found = []
+        yield ready()
+
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.struct(F.least("own", x).alias("i"), F.greatest("own", x).alias("j")))
+    met = rows.withColumn("own", own).withColumn("pair", F.explode(pairs)).select("key", "pair.i", "pair.j", "own", "node", "value")
+    return met.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "own").mapInArrow(run, "a binary, b binary, n long")
 
 
 def likely_links(nodes: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Pairs of nodes that met in a bucket and whose sketches are about as similar as wanted: ``a < b``."""
+    """``a, b``: connects all nodes that met in a bucket with sketches about as similar as wanted."""
     runs = [int(x) for x in mix(np.arange(1, 1 + runs_needed(similarity, recall), dtype=np.uint64)).view(np.int64)]
     leaves: DataFrame | None = None
     todo = nodes.withColumn("paths", F.array(*map(F.lit, runs)))
     for depth in range(1, DEPTH + 1):
         paths = checkpointed(_paths(todo, similarity))
-        sizes = paths.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1")
+        sizes = paths.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
         met = checkpointed(paths.join(sizes, "path"))
         done = met if depth == DEPTH else met.where(F.col("size") <= SMALL_BUCKET)
         leaves = done if leaves is None else leaves.unionByName(done)
@@ -151,58 +199,56 @@ def likely_links(nodes: DataFrame, similarity: float, recall: float) -> DataFram
         if depth == DEPTH or large.isEmpty():
             break
         todo = large.groupBy("node").agg(F.collect_list("path").alias("paths")).join(nodes, "node")
-    chunks = F.ceil(F.col("size") / CHUNK).cast("int")
-    own = F.array(F.pmod(F.xxhash64("path", "node"), chunks).cast("int"))
-    chunk = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), chunks - 1)).otherwise(own)
-    order = F.when(F.col("node") == F.col("first"), F.lit(None).cast("long")).otherwise(F.xxhash64("node", "path"))
-    rows = leaves.select("path", "node", order.alias("order"), F.explode(chunk).alias("chunk")).join(nodes, "node")
-    rows = rows.repartition("path", "chunk").sortWithinPartitions("path", "chunk", "order")
-    spread = math.sqrt(similarity * (1 - similarity) / TOKENS)
-    links = _leaf_links(rows, similarity - 4.5 * spread, similarity + spread)
-    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-
-
-def checked_links(docs: DataFrame, members: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
-    """The links (``a``, ``b``) whose whole sets are similar enough."""
-    used = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = members.join(used, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    least = similarity - 4.5 * math.sqrt(similarity * (1 - similarity) / TOKENS)
+
+    def compare(sketches: list[bytes], split: int) -> tuple[np.ndarray, np.ndarray]:
+        tokens = np.frombuffer(b"".join(sketches), np.uint32).reshape(-1, TOKENS)
+        return connected(len(tokens), lambda i, others: (tokens[others] == tokens[i]).mean(axis=1) >= least), np.zeros(len(tokens), np.int64)
+
+    blocks = F.ceil(F.col("size") / CHUNK).cast("int")
+    rows = leaves.select(F.col("path").alias("key"), "node", blocks.alias("blocks")).join(nodes, "node").withColumnRenamed("sketch", "value")
+    return _in_blocks(rows, compare).select("a", "b").distinct()
+
+
+def checked_links(docs: DataFrame, members: DataFrame, likely: DataFrame, similarity: float) -> DataFrame:
+    """``a, b, n``: nodes that are similar to others, a node each is connected to, and how many they are similar to.
+
+    A node has a row for each block in which it has links.  Groups of nodes that
+    ``likely`` connects are compared in full, by their whole sets.
+    """
+    groups = connected_components(likely)
+    groups = checkpointed(groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct()))
+    texts = members.join(groups, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py()) for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "value"])
 
-    sets = docs.join(texts, "doc_id", "left_semi").select("text").mapInArrow(read, "node binary, shingles binary").dropDuplicates(["node"])
-    sets = checkpointed(sets)
+    sets = docs.join(texts, "doc_id", "left_semi").select("text").mapInArrow(read, "node binary, value binary").dropDuplicates(["node"])
+    sets = checkpointed(sets.join(groups.withColumnRenamed("root", "key"), "node"))
+    needed = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length("value")) / BLOCK_BYTES)).cast("int")
+    large = sets.groupBy("key").agg(needed.alias("blocks")).where("blocks > 1")
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both >= similarity * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    def compare(values: list[bytes], split: int) -> tuple[np.ndarray, np.ndarray]:
+        like = similar_sets([np.frombuffer(v, np.uint64) for v in values], split, similarity)
+        return connected(len(like), lambda i, others: like[i, others]), like.sum(axis=1)
 
-    first, second = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"shingles_{k}")) for k in "ab")
-    pairs = links.join(first, "a").join(second, "b").select("a", "b", "shingles_a", "shingles_b")
-    return pairs.mapInArrow(compare, "a binary, b binary")
+    return _in_blocks(sets.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))), compare)
 
 
 def join_similar(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
     """``doc_id, class_id, n_links`` for every document.
 
     ``class_id`` is the smallest ``doc_id`` that is reached over links.  ``n_links``
-    counts the different texts that the document's text is linked to: all similar
-    ones in groups of up to ``LEADERS`` texts, and enough to hold larger groups
-    together.
+    counts the different texts that the document's text is linked to.
     """
     read = checkpointed(sketches(docs))
     members = read.select("doc_id", "node")
     nodes = checkpointed(read.where("node is not null").groupBy("node").agg(F.first("sketch").alias("sketch")))
     links = checkpointed(checked_links(docs, members, checkpointed(likely_links(nodes, similarity, recall)), similarity))
-    roots = connected_components(links)
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    roots = connected_components(links.select("a", "b"))
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n_links"))
     least = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     known = least.join(roots, "node", "left").join(counts, "node", "left").withColumn("root", F.coalesce("root", "node"))
     ids = known.groupBy("root").agg(F.min("least").alias("class_id"))
