@@ -94,7 +94,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of every document for simple rules, and whether these and its histograms let it stay."""
     found = quality_rules.judge_documents(read_table(spark, tables_dir, "documents"))
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    failed = quality_rules.fails_counts()
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return found.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("typical")).alias("kept"), "class_distance", "word_distance")
 

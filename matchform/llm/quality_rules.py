@@ -1,16 +1,18 @@
 """Judge documents by how far their characters and common words are from their language's.
 
 Each document has two histograms: of character classes and of common words.  The
-references are the mean histograms of the documents of each language.  A document
+references are the mean histograms of each language's documents, without those
+that fail the rules on counts, and only of languages with ``LEAST_DOCUMENTS``, so
+that a few odd texts are not their own reference.  A document
 fails if its Jensen-Shannon distance to even the nearest language's reference is
 above a limit.  Short texts say little, so a histogram only counts from a least length on.
 
 Besides, each document gets counts that simple rules use: words, symbols,
 repeated lines and repeated runs of eight words.
 
-Inputs: null and empty texts have no words.  Rows without a language are a
-language of their own for the references.  Repeated rows each get their result.
-Other columns are ignored.
+Inputs: null and empty texts have no words.  Rows without a language are judged
+but are in no reference.  Without any reference there are no distances.  Repeated
+rows each get their result.  Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ COMMON_WORDS = (
 ).split()
 SYMBOLS = "#*$%&|<>"
 RUN_WORDS = 8
+LEAST_DOCUMENTS = 20
 
 #: Of each byte: 0 lower-case letter, 1 capital, 2 digit, 3 space, 4 line break, 5 mark, 6 other symbol, 7 not ASCII.
 CLASSES = np.array(
@@ -100,6 +103,11 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", lang.cast("string").alias("lang"), "text").mapInArrow(measure, schema)
 
 
+def fails_counts() -> Column:
+    """Whether a text is under 20 words, or over 30 % of its words are in repeated runs."""
+    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+
+
 def shares(histogram: str, size: int) -> Column:
     """The mean over documents of each entry's share of its histogram."""
     total = F.aggregate(histogram, F.lit(0), lambda a, x: a + x)
@@ -129,13 +137,15 @@ def judge_documents(
 
     ``typical`` is false if the distance of the characters, or the mean of both
     distances, exceeds its limit.  A distance is null, and nothing is held against
-    the text for it, for texts under ``least_chars`` characters or ``least_words`` words.
+    the text for it, for texts under ``least_chars`` characters or ``least_words``
+    words, and if no language has enough documents for a reference.
     """
     measures = checkpointed(text_measures(docs))
     n_common = len(set(COMMON_WORDS)) + 1
     long_enough = measures.where((F.col("word_chars") >= least_chars) & (F.col("n_words") >= least_words))
-    # One row per language.
-    references = long_enough.groupBy("lang").agg(shares("classes", 8).alias("classes"), shares("common", n_common).alias("common")).toPandas()
+    usual = long_enough.where(F.col("lang").isNotNull() & ~fails_counts())
+    references = usual.groupBy("lang").agg(F.count("*").alias("n"), shares("classes", 8).alias("classes"), shares("common", n_common).alias("common"))
+    references = references.where(F.col("n") >= LEAST_DOCUMENTS).toPandas()  # one row per language
     classes, common = (np.array(references[c].tolist()).reshape(-1, n) for c, n in (("classes", 8), ("common", n_common)))
 
     @F.pandas_udf("class_distance double, word_distance double")
@@ -143,8 +153,9 @@ def judge_documents(
         return pd.DataFrame({"class_distance": distance(np.stack(of_classes), classes), "word_distance": distance(np.stack(of_common), common)})
 
     found = measures.withColumn("distances", distances("classes", "common"))
-    class_distance = F.when(F.col("word_chars") >= least_chars, F.col("distances.class_distance"))
-    word_distance = F.when(F.col("n_words") >= least_words, F.col("distances.word_distance"))
+    known = F.lit(len(references) > 0)
+    class_distance = F.when(known & (F.col("word_chars") >= least_chars), F.col("distances.class_distance"))
+    word_distance = F.when(known & (F.col("n_words") >= least_words), F.col("distances.word_distance"))
     far = F.coalesce(class_distance > max_class_distance, F.lit(False)) | F.coalesce((class_distance + word_distance) / 2 > max_mean_distance, F.lit(False))
     return found.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
