@@ -8,7 +8,8 @@ hash of ``KEY_WORDS`` words travel together under that hash, so equal windows
 always meet, and only a few hundredths of the rows are moved that single windows
 would need.  Most groups under one key are compared where they arrive.  A key with
 more than ``GROUP_ROWS`` rows, such as a notice in a third of all documents, is
-taken apart into its windows, of which Spark finds the smallest id for each.
+taken apart into its windows, of which Spark finds the smallest id for each.  They
+too are only equal if both key and hash are.
 
 Inputs: null and empty texts have no words.  Ids name texts: rows that repeat an id
 are one document.  Rows without an id stay whole.  Other columns are ignored.
@@ -82,7 +83,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows with ``hash`` are single windows that are still to be compared."""
-        names = ["doc_id", "start", "windows", "hash"]
+        names = ["doc_id", "start", "windows", "key", "hash"]
         waiting: pa.Table | None = None  # the rows of the last key, which may go on
         large = None  # a key that is being taken apart
 
@@ -92,7 +93,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             row = np.repeat(np.arange(len(sizes)), sizes)
             place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + rows["start"].to_numpy()[row]
             ids = rows["doc_id"].combine_chunks().take(pa.array(row))
-            return pa.RecordBatch.from_arrays([ids, pa.array(place.astype(np.int32)), pa.array(np.ones(len(row), np.int32)), pa.array(_unpacked(hashes).astype(np.int64))], names)
+            keys = rows["key"].combine_chunks().take(pa.array(row))
+            return pa.RecordBatch.from_arrays([ids, pa.array(place.astype(np.int32)), pa.array(np.ones(len(row), np.int32)), keys, pa.array(_unpacked(hashes).astype(np.int64))], names)
 
         def resolved(rows: pa.Table, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
             edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
@@ -106,7 +108,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                     found.append((row + a, start, count))
             if found:
                 row, start, count = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.nulls(len(row), pa.int64())], names)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), *[pa.nulls(len(row), pa.int64())] * 2], names)
 
         for batch in batches:
             rows = pa.Table.from_batches([batch])
@@ -134,11 +136,11 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     keyed = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(split, f"key long, doc_id {id_type}, start int, hashes binary")
     met = keyed.repartition("key").sortWithinPartitions("key", "doc_id", "start")
-    found = checkpointed(met.mapInArrow(compare, f"doc_id {id_type}, start int, windows int, hash long"))
+    found = checkpointed(met.mapInArrow(compare, f"doc_id {id_type}, start int, windows int, key long, hash long"))
     single = found.where("hash is not null")
-    first = single.groupBy("hash").agg(F.min("doc_id").alias("first"))
-    later = single.join(first, "hash").where("first < doc_id")
-    return found.where("hash is null").unionByName(later.select(*found.columns)).drop("hash")
+    first = single.groupBy("key", "hash").agg(F.min("doc_id").alias("first"))
+    later = single.join(first, ["key", "hash"]).where("first < doc_id")
+    return found.where("hash is null").unionByName(later.select(*found.columns)).drop("key", "hash")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
