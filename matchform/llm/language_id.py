@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
+FAR_BELOW = 1.5  # of log probability a letter
+ODD_WORDS = 100.0  # log probability that a few names or codes may cost any text
 LETTERS = regex.compile(r"\p{L}+")
 WORD_LETTERS = 24  # longer words are read in parts of this length
 PIECE_LETTERS = 8
@@ -176,16 +178,21 @@ def train(docs: DataFrame, model_path: str, per_language: int = 2000, rounds: in
 
 
 def predicted_language(docs: DataFrame, model: PieceModel, known_words: int = 200_000) -> Column:
-    """A column for ``docs``: a struct of ``lang_pred`` and ``score``, the language's probability given the text."""
+    """A column for ``docs``: a struct of ``lang_pred``, ``score``, ``letters`` and ``letter_score``.
+
+    ``score`` is the language's probability given the text, among the learned
+    ones.  ``letters`` counts those of the text's different words, so that a
+    repeated name weighs once; ``letter_score`` is their log probability a letter.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, letters long, letter_score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = sent.value
         known: dict[str, int] = {}
         scores = np.zeros((0, len(model.languages)))
         for texts in batches:
-            langs, sure = [], []
+            langs, sure, letters, fit = [], [], [], []
             for at in range(0, len(texts), 500):
                 words = [text_words(t) for t in texts.iloc[at : at + 500]]
                 new = [w for w in dict.fromkeys(w for ws in words for w in ws) if w not in known]
@@ -195,14 +202,33 @@ def predicted_language(docs: DataFrame, model: PieceModel, known_words: int = 20
                 known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
                 scores = np.vstack([scores, model.word_scores(new)]) if new else scores
                 for ws in words:
+                    letters.append(sum(map(len, set(ws))))
                     if not ws or not model.languages:
                         langs.append(UNKNOWN)
                         sure.append(0.0)
+                        fit.append(0.0)
                         continue
-                    total = scores[np.fromiter(map(known.__getitem__, ws), np.int64, len(ws))].sum(axis=0)
+                    at_words = np.fromiter(map(known.__getitem__, ws), np.int64, len(ws))
+                    total = scores[at_words].sum(axis=0)
                     best = int(total.argmax())
                     langs.append(model.languages[best])
                     sure.append(float(1 / np.exp(total - total[best]).sum()))
-            yield pd.DataFrame({"lang_pred": langs, "score": sure})
+                    fit.append(float(scores[np.unique(at_words), best].sum()) / letters[-1])
+            yield pd.DataFrame({"lang_pred": langs, "score": sure, "letters": letters, "letter_score": fit})
 
     return predict(F.col("text"))
+
+
+def is_strange(found: Column, docs: DataFrame, model: PieceModel, per_language: int = 2000) -> Column:
+    """Whether a text is far less probable than ``docs`` labelled with its predicted language, as junk and other languages are.
+
+    ``found`` is the column of ``predicted_language``.
+    """
+    sample, _ = labelled_sample(docs, per_language)
+    right = sample.select("lang", predicted_language(sample, model).alias("found")).where("lang = found.lang_pred")
+    strange = F.lit(False)
+    # One row per language.
+    for lang, usual in right.groupBy("lang").agg(F.percentile_approx("found.letter_score", 0.5)).collect():
+        lost = (F.lit(usual - FAR_BELOW) - found["letter_score"]) * found["letters"]
+        strange = strange | ((found["lang_pred"] == lang) & (lost > ODD_WORDS))
+    return strange
