@@ -10,6 +10,8 @@ from matchform.llm import (
     language_id,
     licenses,
     packing,
+    phrases,
+    piece_encoding,
     quality_model,
     quality_rules,
     secret_scan,
@@ -117,3 +119,20 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How many words of every document repeat 50-word passages of earlier ones, and a digest of the words that stay."""
     kept = substring_dedup.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many ids every document has, and digests of them and of the text that they decode to."""
+    model = packing.default_tokenizer("piece_bpe_32k.model")
+    encoded = piece_encoding.encode_documents(read_table(spark, tables_dir, "documents"), model)
+    return piece_encoding.decode_documents(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most, of those found ten times or more."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"), least=10, top=2000)
