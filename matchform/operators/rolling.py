@@ -303,3 +303,41 @@ def add_competition_form(history: DataFrame, window_size: int = 5) -> DataFrame:
     stint_w = Window.partitionBy("team", _SPREAD, "_stint").orderBy(*_window_order(history.columns))
     means = {f.name: _named(_prior_mean(f.metric, stint_w, window_size)) for f in FEATURES if f.group == "form"}
     return _output(history, out.withColumns(means), list(means))
+
+
+PLAYED = "_played"
+
+
+def add_form_of_upcoming(rows: DataFrame, window_size: int = 5) -> DataFrame:
+    """The rolling features and days of rest of the rows that are still to be played, and only these rows.
+
+    ``rows`` is a team history in which the rows to come lack a score.  Each of them
+    gets what it would have if it alone had been played: it sees its team's played
+    rows before it, and no row sees it.  So a team's next fixtures all show the form
+    as it stands after the last match.
+
+    Every played row first takes down its team's form after it; the rows to come
+    then read the latest of these.  All windows share the one shuffle by team.
+    """
+    validate_window_size(window_size, "add_form_of_upcoming")
+    require_columns(rows, FORM_REQUIRED + EXTENDED_REQUIRED, "add_form_of_upcoming")
+    order = _window_order(rows.columns)
+    played = F.col(PLAYED)
+    seen = Window.partitionBy("team", _SPREAD, PLAYED).orderBy(*order)
+    venue_seen = Window.partitionBy("team", _SPREAD, PLAYED, "is_home").orderBy(*order)
+    earlier = Window.partitionBy("team", _SPREAD).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    after, cols = {}, {}
+    for f in FEATURES:
+        frame = (seen if f.venue is None else venue_seen).rowsBetween(1 - window_size, 0)
+        here = played if f.venue is None else played & (F.col("is_home") == f.venue)
+        after[f"_after_{f.name}"] = F.when(here, F.avg(f.metric).over(frame))
+        latest = F.last(f"_after_{f.name}", ignorenulls=True).over(earlier)
+        if f.venue is not None:  # the other venue's form is carried as it stood before the latest match there
+            after[f"_before_{f.name}"] = F.when(here, _prior_mean(f.metric, venue_seen, window_size))
+            latest = F.when(F.col("is_home") == f.venue, latest).otherwise(F.last(f"_before_{f.name}", ignorenulls=True).over(earlier))
+        cols[f.name] = _named(latest)
+    elapsed = utc_micros(F.col("date")) - F.last(F.when(played, utc_micros(F.col("date"))), ignorenulls=True).over(earlier)
+    cols["days_rest"] = _named(F.floor(elapsed / MICROS_PER_DAY)).cast("long")
+    flagged = rows.withColumn(PLAYED, F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull())
+    out = _by_team(flagged).withColumns(after).withColumns(cols).where(~played)
+    return _output(rows, out, list(cols))

@@ -25,7 +25,7 @@ _SEASON_FILE = (
     "AND regexp_extract(source_file, '([^/]*)$', 1) <> 'matches_all.parquet'"
 )
 
-_UNION = f"""
+UNION = f"""
 union_rows AS (
   SELECT source_file, row_in_file,
          {_UTC.format(c='date')} AS date,
@@ -42,19 +42,19 @@ def _norm(c: str) -> str:
     return f"lower(regexp_replace({c}, '^{_EDGE}+|{_EDGE}+$', '', 'g'))"
 
 
-_SEASON = "CAST(CASE WHEN month(date) >= 8 THEN year(date) ELSE year(date) - 1 END AS BIGINT)"
+SEASON = "CAST(CASE WHEN month(date) >= 8 THEN year(date) ELSE year(date) - 1 END AS BIGINT)"
 _ISO = (
     "strftime(date, '%Y-%m-%dT%H:%M:%S') || CASE WHEN microsecond(date) % 1000000 <> 0 "
     "THEN strftime(date, '.%f') ELSE '' END || '+00:00'"
 )
-_MATCH_ID = (
-    f"sha1(concat_ws('|', COALESCE(CAST({_SEASON} AS VARCHAR), '-1'), COALESCE({_ISO}, ''), "
+MATCH_ID = (
+    f"sha1(concat_ws('|', COALESCE(CAST({SEASON} AS VARCHAR), '-1'), COALESCE({_ISO}, ''), "
     f"COALESCE({_norm('home_team')}, ''), COALESCE({_norm('away_team')}, '')))"
 )
 
-_CANONICAL = f"""{_UNION},
+_CANONICAL = f"""{UNION},
 canonical AS (
-  SELECT {_MATCH_ID} AS match_id, date, {_SEASON} AS season,
+  SELECT {MATCH_ID} AS match_id, date, {SEASON} AS season,
          COALESCE(home_team, '') AS home_team, COALESCE(away_team, '') AS away_team,
          home_goals, away_goals,
          CASE WHEN home_goals > away_goals THEN 'HW' WHEN home_goals = away_goals THEN 'D'
@@ -62,7 +62,7 @@ canonical AS (
   FROM union_rows
 )"""
 
-SEASON_UNION_SQL = f"WITH {_UNION.strip()}\nSELECT * FROM union_rows"
+SEASON_UNION_SQL = f"WITH {UNION.strip()}\nSELECT * FROM union_rows"
 
 SEASON_FILES_SCAN_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY source_file) - 1 AS BIGINT) AS position,
        source_file, rows
@@ -84,14 +84,14 @@ COERCE_STRINGS_SQL = (
     "COALESCE(away_team, '') AS away_team FROM season_rows"
 )
 
-RAW_ORDER_SQL = f"""WITH {_UNION.strip()}
+RAW_ORDER_SQL = f"""WITH {UNION.strip()}
 SELECT CAST(row_number() OVER (ORDER BY date ASC NULLS LAST, source_file, row_in_file) - 1 AS BIGINT) AS position,
        source_file, row_in_file, date
 FROM union_rows"""
 
-INFER_SEASON_SQL = f"WITH {_UNION.strip()}\nSELECT source_file, row_in_file, date, {_SEASON} AS season FROM union_rows"
+INFER_SEASON_SQL = f"WITH {UNION.strip()}\nSELECT source_file, row_in_file, date, {SEASON} AS season FROM union_rows"
 
-STABLE_MATCH_ID_SQL = f"WITH {_UNION.strip()}\nSELECT source_file, row_in_file, {_MATCH_ID} AS match_id FROM union_rows"
+STABLE_MATCH_ID_SQL = f"WITH {UNION.strip()}\nSELECT source_file, row_in_file, {MATCH_ID} AS match_id FROM union_rows"
 
 CANONICAL_MATCHES_SQL = f"WITH {_CANONICAL.strip()}\nSELECT * FROM canonical"
 
@@ -107,17 +107,17 @@ SELECT match_id, home_team, away_team, count(*) AS rows
 FROM canonical GROUP BY match_id, home_team, away_team HAVING count(*) > 1"""
 
 UNIFY_SEASONS_SQL = (
-    f"WITH {_UNION.strip()}\nSELECT date, home_team, away_team, home_goals, away_goals, pull_timestamp, "
+    f"WITH {UNION.strip()}\nSELECT date, home_team, away_team, home_goals, away_goals, pull_timestamp, "
     "data_source FROM union_rows"
 )
 
-UNIFIED_AUDIT_SQL = f"""WITH {_UNION.strip()}
+UNIFIED_AUDIT_SQL = f"""WITH {UNION.strip()}
 SELECT count(*) AS row_count, count(*) FILTER (WHERE date IS NULL) AS null_dates, true AS columns_ok,
        count(*) FILTER (WHERE date IS NULL) = 0 AS passed
 FROM union_rows"""
 
 RAW_TABLE_SCAN_SQL = (
-    f"WITH {_UNION.strip()}\nSELECT date, home_team, away_team, home_goals, away_goals FROM union_rows"
+    f"WITH {UNION.strip()}\nSELECT date, home_team, away_team, home_goals, away_goals FROM union_rows"
 )
 
 SEASON_SINK_SQL = f"""SELECT competition,

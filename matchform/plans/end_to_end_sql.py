@@ -7,7 +7,7 @@ Views ``payloads`` and ``season_rows`` must exist.
 
 from __future__ import annotations
 
-from matchform.plans.canonical_sql import _MATCH_ID, _SEASON
+from matchform.plans.canonical_sql import MATCH_ID, SEASON
 from matchform.plans.canonical_sql import UNIFY_SEASONS_SQL
 from matchform.plans.features_sql import match_features_over
 from matchform.plans.ingest_sql import INGEST_SEASON_SQL
@@ -18,7 +18,7 @@ _CANONICAL_ALL = f"""raw_all AS (
   SELECT date, home_team, away_team, home_goals, away_goals FROM ({INGEST_SEASON_SQL}) AS b
 ),
 canonical_all AS (
-  SELECT {_MATCH_ID} AS match_id, date, {_SEASON} AS season,
+  SELECT {MATCH_ID} AS match_id, date, {SEASON} AS season,
          COALESCE(home_team, '') AS home_team, COALESCE(away_team, '') AS away_team, home_goals, away_goals
   FROM raw_all
 ),

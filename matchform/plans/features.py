@@ -38,6 +38,7 @@ from matchform.operators.rolling import (
     add_competition_form,
     add_days_rest,
     add_extended_rolling_features,
+    add_form_of_upcoming,
     add_prior_means,
     add_rolling_form,
     add_team_features,
@@ -106,6 +107,16 @@ def build_point_in_time_features(matches: DataFrame, window_size: int = DEFAULT_
     return paired.withColumns(filled).select(*MATCH_FEATURE_COLUMNS)
 
 
+def build_upcoming_features(matches: DataFrame, fills: DataFrame, window_size: int = DEFAULT_WINDOW) -> DataFrame:
+    """The match feature table of the fixtures still to be played, from played ones only.
+
+    ``fills`` (see ``fit_fill_values``) should be fitted on played fixtures.  A team's
+    rows pass through one task, also those of a team with very many.
+    """
+    rows = add_form_of_upcoming(unpivot_history(matches, unplayed="zero"), window_size)
+    return match_level_features(impute(rows, fills))
+
+
 def select_fixtures(features: DataFrame, match_ids: Iterable | DataFrame) -> DataFrame:
     """Keep the fixtures whose ``match_id`` is chosen; unknown ids give no row, repeats one.
 
@@ -272,6 +283,12 @@ def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_point_in_time_features(read_matches(spark, tables_dir))
 
 
+def upcoming_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One pre-match feature row per fixture of ``results`` that is still to be played."""
+    fills = fit_fill_values(_form_history(spark, tables_dir), ROLLING_COLUMNS)
+    return build_upcoming_features(read_matches(spark, tables_dir), fills)
+
+
 def competition_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Form of the clubs of ``pyramid_results``, restarted at each change of competition."""
     history = unpivot_history(read_table(spark, tables_dir, "pyramid_results"), unplayed="drop", keep=["competition"])

@@ -5,7 +5,20 @@ from __future__ import annotations
 import pytest
 from compare import assert_same, duck
 
-from matchform.plans import canonical, canonical_sql, end_to_end, end_to_end_sql, features, features_sql, ingest, ingest_sql
+from matchform.plans import (
+    canonical,
+    canonical_sql,
+    end_to_end,
+    end_to_end_sql,
+    features,
+    features_sql,
+    ingest,
+    ingest_sql,
+    reconcile,
+    reconcile_sql,
+    schedule,
+    schedule_sql,
+)
 
 JOBS = [
     (features.team_history, features_sql.TEAM_HISTORY_SQL),
@@ -60,6 +73,9 @@ JOBS = [
     (ingest.payload_scan, ingest_sql.PAYLOAD_SCAN_SQL),
     (ingest.ingest_landed_json, ingest_sql.INGEST_LANDED_JSON_SQL),
     (ingest.season_refresh, ingest_sql.INGEST_SEASON_SQL),
+    (reconcile.reconciled_matches, reconcile_sql.RECONCILED_MATCHES_SQL),
+    (schedule.schedule_load_table, schedule_sql.SCHEDULE_LOAD_SQL),
+    (schedule.table_position, schedule_sql.TABLE_POSITION_SQL),
     (end_to_end.end_to_end_features, end_to_end_sql.END_TO_END_FEATURES_SQL),
 ]
 
