@@ -19,6 +19,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchform.llm.arrays import in_blocks, running, with_value
+
 SPAN = "array<struct<start:int,rule:int,end:int,kind:string>>"
 
 
@@ -117,28 +119,20 @@ def candidates(index: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def rule_spans(text: Column, number: int, rule: Rule) -> Column:
     """Places of a rule's matches in ``text``, in code points: ``start, rule, end, kind``."""
     pattern = F.lit(rule.pattern)
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    values = F.regexp_extract_all(text, pattern, F.lit(rule.group))
-    gaps = F.split(text, rule.pattern)  # one more than matches
-    found = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), F.transform(matches, F.length).alias("size"), F.transform(values, F.length).alias("value"))
-    places = F.aggregate(
-        found,
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")),
-        lambda done, m: F.struct(
-            (done["at"] + m["gap"] + F.coalesce(m["size"], F.lit(0))).alias("at"),
-            F.when(
-                m["value"] >= rule.least,
-                F.concat(
-                    done["spans"],
-                    F.array(F.struct((done["at"] + m["gap"]).alias("start"), F.lit(number).alias("rule"), (done["at"] + m["gap"] + m["size"]).alias("end"), F.lit(rule.kind).alias("kind"))),
-                ),
-            )
-            .otherwise(done["spans"])
-            .alias("spans"),
-        ),
-        lambda done: done["spans"],
-    )
-    return F.when(F.rlike(text, pattern), places).otherwise(F.array().cast(SPAN))
+    # Between the matches are gaps, one more than matches.
+    sizes = [F.transform(F.regexp_extract_all(text, pattern, F.lit(group)), F.length) for group in (0, rule.group)]
+    found = F.arrays_zip(F.transform(F.split(text, rule.pattern), F.length).alias("gap"), sizes[0].alias("size"), sizes[1].alias("value"))
+
+    def places(matches: Column) -> Column:
+        ends = running(F.transform(matches, lambda m: m["gap"] + m["size"]), lambda a, b: a + b)
+        long_enough = F.filter(F.arrays_zip(matches.alias("match"), ends.alias("end")), lambda m: m["match"]["value"] >= rule.least)
+        return F.transform(
+            long_enough,
+            lambda m: F.struct((m["end"] - m["match"]["size"]).alias("start"), F.lit(number).alias("rule"), m["end"].alias("end"), F.lit(rule.kind).alias("kind")),
+        )
+
+    spans = with_value(F.filter(found, lambda m: m["size"].isNotNull()), places)
+    return F.when(F.rlike(text, pattern), spans).otherwise(F.array().cast(SPAN))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -161,17 +155,25 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each span, or each group of overlapping ones, replaced by its kind in brackets."""
-    done = F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        lambda a, s: F.when(
-            s["start"] >= a["at"],
-            F.struct(s["end"].alias("at"), F.concat(a["text"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit("["), s["kind"], F.lit("]")).alias("text")),
-        ).otherwise(F.struct(F.greatest(a["at"], s["end"]).alias("at"), a["text"].alias("text"))),
-        lambda a: F.concat(a["text"], F.substring(text, a["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    """``text`` with each span, or each group of overlapping ones, replaced by its first one's kind in brackets."""
+    segment = "struct<from:int,to:int,mark:string>"  # what stays of the text, and what follows it
+
+    def segments(ends: Column, found: Column) -> Column:
+        covered = F.concat(F.array(F.lit(0)), ends)  # how far the spans before each one reach
+        all_spans = F.arrays_zip(found.alias("span"), covered.alias("from"))
+        apart = F.filter(all_spans, lambda z: z["span"].isNull() | (z["span"]["start"] >= z["from"]))
+        mark = lambda z: F.coalesce(F.concat(F.lit("["), z["span"]["kind"], F.lit("]")), F.lit(""))
+        return F.transform(apart, lambda z: F.struct(z["from"], F.coalesce(z["span"]["start"], F.length(text)), mark(z)).cast(segment))
+
+    def cut(block: Column) -> Column:
+        first, last = F.element_at(block, 1)["from"], F.element_at(block, -1)["to"]
+        part = F.substring(text, first + 1, last - first)
+        kept = lambda p: F.transform(block, lambda s: F.concat(F.substring(p, s["from"] - first + 1, s["to"] - s["from"]), s["mark"]))
+        return F.array_join(with_value(part, kept), "")
+
+    ends = lambda found: running(found["end"], F.greatest)
+    parts = with_value(spans, lambda found: with_value(ends(found), lambda e: segments(e, found)))
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(with_value(parts, in_blocks), cut), "")).otherwise(text)
 
 
 def redact_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
