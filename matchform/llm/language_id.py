@@ -29,18 +29,17 @@ UNKNOWN = "und"
 FAR_BELOW = 1.5  # of log probability a letter
 ODD_WORDS = 100.0  # log probability that a few names or codes may cost any text
 LETTERS = regex.compile(r"\p{L}+")
-WORD_LETTERS = 24  # longer words are read in parts of this length
-PIECE_LETTERS = 8
+SHORT_WORD = 24  # longer words are scored one by one, and teach in parts of this length
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
 def vocabulary_pieces(model_path: str) -> list[str]:
-    """The vocabulary's pieces that consist of up to ``PIECE_LETTERS`` lower-case letters."""
+    """The vocabulary's pieces that consist of letters, in lower case."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     pieces = {model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= PIECE_LETTERS and LETTERS.fullmatch(p))
+    return sorted(p for p in pieces if LETTERS.fullmatch(p))
 
 
 def _letters(words: list[str]) -> np.ndarray:
@@ -57,6 +56,7 @@ class PieceModel:
     languages: list[str]
     keys: np.ndarray  # hashes of the pieces, sorted
     probability: np.ndarray
+    longest: int  # letters of a piece
 
     @staticmethod
     def hashes(letters: np.ndarray) -> np.ndarray:
@@ -74,7 +74,7 @@ class PieceModel:
         order = np.argsort(keys)
         chance = 20.0 ** -(letters[order] > 0).sum(axis=1)
         chance = np.append(chance / chance.sum(), 1e-7)
-        return cls(languages, keys[order], np.repeat(chance[:, None], len(languages), axis=1))
+        return cls(languages, keys[order], np.repeat(chance[:, None], len(languages), axis=1), letters.shape[1])
 
     def pieces_of(self, letters: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
         """The piece number of each word's letters from ``start`` to ``end``; -1 for none."""
@@ -82,7 +82,7 @@ class PieceModel:
         n, width = letters.shape
         for start in range(width):
             h = np.zeros(n, np.uint64)
-            for end in range(start + 1, min(width, start + PIECE_LETTERS) + 1):
+            for end in range(start + 1, min(width, start + self.longest) + 1):
                 column = letters[:, end - 1]
                 h = (h + column) * PRIME ^ (h >> np.uint64(29))
                 at = np.minimum(np.searchsorted(self.keys, h), len(self.keys) - 1)
@@ -100,16 +100,41 @@ class PieceModel:
             sums[end] += sums[start] * chances[piece]
         return sums
 
+    def long_word_score(self, word: str) -> np.ndarray:
+        """Log probability of one word of any length in each language."""
+        letters = _letters([word])[0]
+        pieces = np.full((len(letters), self.longest), -1)  # by last letter and length
+        h = np.zeros(len(letters), np.uint64)
+        for length in range(1, min(self.longest, len(letters)) + 1):
+            h = h[: len(letters) - length + 1]
+            h = (h + letters[length - 1 :]) * PRIME ^ (h >> np.uint64(29))
+            at = np.minimum(np.searchsorted(self.keys, h), len(self.keys) - 1)
+            pieces[length - 1 :, length - 1] = np.where(self.keys[at] == h, at, len(self.keys) if length == 1 else -1)
+        chances = np.vstack([self.probability, np.zeros(len(self.languages))])
+        sums = np.zeros((self.longest, len(self.languages)))  # of the last prefixes, the latest first
+        sums[0], score = 1, np.zeros(len(self.languages))
+        for end, found in enumerate(pieces):
+            latest = (sums * chances[found]).sum(axis=0)
+            sums[1:] = sums[:-1]
+            sums[0] = latest
+            if end % 8 == 7:  # the sums are kept near 1 and their size in ``score``
+                size = sums.max(axis=0)
+                sums /= size
+                score += np.log(size)
+        return score + np.log(sums[0])
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
         scores = np.zeros((len(words), len(self.languages)))
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        for low, high in ((1, 4), (5, 8), (9, 12), (13, 16), (17, WORD_LETTERS)):  # little filling up
+        for low, high in ((1, 4), (5, 8), (9, 12), (13, 16), (17, SHORT_WORD)):  # little filling up
             for rows in np.array_split(at := np.flatnonzero((lengths >= low) & (lengths <= high)), len(at) // 20_000 + 1):
                 if len(rows):
                     letters = _letters([words[i] for i in rows])
                     sums = self.forward(letters, self.pieces_of(letters))
                     scores[rows] = np.log(sums[lengths[rows], np.arange(len(rows))])
+        for row in np.flatnonzero(lengths > SHORT_WORD):
+            scores[row] = self.long_word_score(words[row])
         return scores
 
     def expected_counts(self, words: list[str], times: np.ndarray, language: int) -> np.ndarray:
@@ -131,11 +156,13 @@ class PieceModel:
 
 
 def text_words(text: str | None) -> list[str]:
-    """Runs of letters in lower case, the long ones in parts."""
-    words = LETTERS.findall((text or "").lower())
-    if max(map(len, words), default=0) > WORD_LETTERS:
-        words = [w[i : i + WORD_LETTERS] for w in words for i in range(0, len(w), WORD_LETTERS)]
-    return words
+    """Runs of letters in lower case."""
+    return LETTERS.findall((text or "").lower())
+
+
+def short_parts(words: list[str]) -> list[str]:
+    """``words`` with the long ones in parts, as the model learns from them."""
+    return [w[i : i + SHORT_WORD] for w in words for i in range(0, len(w), SHORT_WORD)]
 
 
 def labelled_sample(docs: DataFrame, per_language: int) -> tuple[DataFrame, list[str]]:
@@ -160,7 +187,7 @@ def train(docs: DataFrame, model_path: str, per_language: int = 2000, rounds: in
             for batch in batches:
                 words: dict[str, Counter] = {}
                 for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    words.setdefault(lang, Counter()).update(text_words(text))
+                    words.setdefault(lang, Counter()).update(short_parts(text_words(text)))
                 for lang, times in words.items():
                     at, each = model.languages.index(lang), list(times)
                     for i in range(0, len(each), 20_000):
@@ -173,7 +200,7 @@ def train(docs: DataFrame, model_path: str, per_language: int = 2000, rounds: in
         used = sample.mapInArrow(count, "piece int, lang int, used double").groupBy("piece", "lang").agg(F.sum("used").alias("used")).toPandas()
         counts = np.full(model.probability.shape, 0.01)
         counts[used["piece"], used["lang"]] += used["used"]
-        model = PieceModel(languages, model.keys, counts / counts.sum(axis=0))
+        model = PieceModel(languages, model.keys, counts / counts.sum(axis=0), model.longest)
     return model
 
 
