@@ -12,6 +12,8 @@ from matchform.plans import (
     end_to_end_sql,
     features,
     features_sql,
+    file_drift,
+    file_drift_sql,
     ingest,
     ingest_sql,
     reconcile,
@@ -73,6 +75,7 @@ JOBS = [
     (ingest.payload_scan, ingest_sql.PAYLOAD_SCAN_SQL),
     (ingest.ingest_landed_json, ingest_sql.INGEST_LANDED_JSON_SQL),
     (ingest.season_refresh, ingest_sql.INGEST_SEASON_SQL),
+    (file_drift.season_file_drift, file_drift_sql.SEASON_FILE_DRIFT_SQL),
     (reconcile.reconciled_matches, reconcile_sql.RECONCILED_MATCHES_SQL),
     (schedule.schedule_load_table, schedule_sql.SCHEDULE_LOAD_SQL),
     (schedule.table_position, schedule_sql.TABLE_POSITION_SQL),
