@@ -12,7 +12,7 @@ from matchform.sources.tables import read_table
 def test_summaries_added_in_two_runs_equal_those_of_the_whole_table(spark, sf001, scratch):
     union = season_union(read_table(spark, sf001, "season_rows"))
     path = f"{scratch}/summaries"
-    first = union.where("source_file < 'competition=M'")
+    first = union.where("crc32(source_file) % 2 = 0")
     assert 0 < first.count() < union.count()
     add_summaries(first, path)
     stored = add_summaries(union, path)
