@@ -3,15 +3,16 @@
 A window is ``window`` consecutive words of a benchmark item, or the whole item
 if it is shorter.  Any place where a window occurs in a document holds, for half
 the window's words, a block that starts at a multiple of the block's length.
-So only every such block of a document is looked up in the hash set of benchmark
-blocks; around the blocks found, the windows' words themselves are compared.
+So only the hashes of these blocks are looked up in the hash set of benchmark
+blocks, which is broadcast after its size has been checked.  In the documents
+with a known block, the words of the windows around it are then compared.
 
-The benchmark side is small beside the corpus and is left to Spark's measured
-choice of broadcast.  Everything runs in DataFrame functions.
+Documents are told apart by hashes of their texts, on which alone the hits depend.
 
 Inputs: null and empty texts have no words and no hits.  Repeated rows each get
-their own result.  An empty benchmark hits nothing.  Items without an id count
-for the words they hit, but can't be listed.  Other columns are ignored.
+their own result, and rows that share an id, or have none, never answer for each
+other.  An empty benchmark hits nothing.  Items without an id count for the words
+they hit, but can't be listed.  Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.words import plain_words
+from matchform.session import checkpointed
 
+#: So many hashes, of 8 bytes each, are broadcast at most; more are joined by a shuffle.
+BROADCAST_HASHES = 4_000_000
 BLOCK = "struct<length:int,at:int,hash:bigint,near:array<string>>"
 WORD_AND_GAP = r"(?:^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+)?[0-9A-Za-z\x{80}-\x{10FFFF}]+[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
 
@@ -74,40 +78,43 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """A row per document: ``row, doc_id, n_words`` and ``hits``, an array of ``start, length, items``.
+def text_key(text: Column) -> Column:
+    """128 bits that stand for a text."""
+    return F.struct(F.xxhash64(text).alias("one"), F.xxhash64(F.lit(1), text).alias("other"))
 
-    ``start`` counts words from 0; ``row`` tells repeated rows apart.
-    """
-    windows = benchmark_windows(benchmark, window)
-    lengths = [r[0] for r in windows.select("length").distinct().collect()]  # at most ``window`` values
-    words = F.col("words")
-    blocks = F.concat(F.array(F.expr("struct(0 as length, 0 as at, null as hash, null as near)").cast(BLOCK)), *(document_blocks(words, n) for n in lengths))
+
+def known_blocks(windows: DataFrame, lengths: list[int], limit: int) -> DataFrame:
+    """``known``: the hashes of all blocks of benchmark windows, to be broadcast if there are no more than ``limit``."""
     pieces = F.split("window", " ")
-    known = [windows.where(F.col("length") == n).select(F.explode(window_blocks(pieces, n)).alias("known")) for n in lengths]
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", plain_words(F.col("text")).alias("words"))
-    found = rows.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), blocks.alias("blocks"))
-    found = found.select("row", "doc_id", "n_words", F.inline("blocks"))
-    if not known:
-        return found.select("row", "doc_id", "n_words", F.array().cast("array<struct<start:int,length:int,items:array<string>>>").alias("hits"))
-    # Every document keeps its first row, which holds no block; of the others only known blocks stay.
-    found = found.join(reduce(DataFrame.unionByName, known).distinct(), F.col("hash") == F.col("known"), "left").where("length = 0 or known is not null")
+    each = [windows.where(F.col("length") == n).select(F.explode(window_blocks(pieces, n)).alias("known")) for n in lengths]
+    known = checkpointed(reduce(DataFrame.unionByName, each).distinct())
+    return F.broadcast(known) if known.count() <= limit else known
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_hashes: int = BROADCAST_HASHES) -> DataFrame:
+    """A row per document: ``doc_id, text_key, n_words`` and ``hits``, an array of ``start, length, items``; words count from 0."""
+    windows = checkpointed(benchmark_windows(benchmark, window))
+    lengths = [r[0] for r in windows.select("length").distinct().collect()]  # at most ``window`` values
+    key, words = text_key(F.col("text")).alias("text_key"), plain_words(F.col("text")).alias("words")
+    no_hits = F.array().cast("array<struct<start:int,length:int,items:array<string>>>")
+    texts = docs.select("doc_id", key, "text", words)
+    if not lengths:
+        return texts.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"), no_hits.alias("hits"))
+    known = known_blocks(windows, lengths, broadcast_hashes)
+    hashes = F.concat(*(F.transform(document_blocks(F.col("words"), n), lambda b: b["hash"]) for n in lengths))
+    read = checkpointed(texts.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"), hashes.alias("hashes")))
+    near = read.select("text_key", F.explode("hashes").alias("known")).join(known, "known", "left_semi").select("text_key").distinct()
+
+    blocks = F.concat(*(document_blocks(F.col("words"), n) for n in lengths))
+    found = texts.join(near, "text_key", "left_semi").select("text_key", F.inline(blocks)).join(known, F.col("hash") == F.col("known"), "left_semi")
     first = F.greatest(F.col("at") + F.expr("div(length + 1, 2)").cast("int") - F.col("length"), F.lit(0))
-    near = F.when(
-        (F.col("length") > 0) & (F.size("near") >= F.col("length")),
-        F.transform(
-            F.sequence(F.lit(0), F.size("near") - F.col("length")),
-            lambda i: F.struct((first + i).alias("start"), F.array_join(F.slice("near", i + 1, F.col("length")), " ").alias("text")),
-        ),
-    )
-    places = found.select("row", "doc_id", "n_words", "length", F.explode_outer(near).alias("place"))
-    places = places.select("row", "doc_id", "n_words", "length", F.col("place.start").alias("start"), F.col("place.text").alias("window"))
-    hit = F.when(F.col("items").isNotNull(), F.struct("start", "length", "items"))
-    return (
-        places.join(windows, ["length", "window"], "left")
-        .groupBy("row", "doc_id", "n_words")
-        .agg(F.array_sort(F.collect_set(hit)).alias("hits"))
+    around = F.transform(
+        _starts(F.size("near") - F.col("length")),
+        lambda i: F.struct((first + i).alias("start"), F.array_join(F.slice("near", i + 1, F.col("length")), " ").alias("window")),
     )
+    places = found.select("text_key", "length", F.inline(around)).join(windows, ["length", "window"])
+    hits = places.groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", "length", "items"))).alias("hits"))
+    return read.drop("hashes").join(hits, "text_key", "left").select("doc_id", "text_key", "n_words", F.coalesce("hits", no_hits).alias("hits"))
 
 
 def hit_words(hits: Column) -> Column:
@@ -116,19 +123,17 @@ def hit_words(hits: Column) -> Column:
 
 
 def remove_benchmark_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` without those in which a benchmark window occurs; all columns stay."""
-    bad = benchmark_hits(docs, benchmark, window).where(F.size("hits") > 0).select("doc_id").distinct()
-    bad = bad.withColumnRenamed("doc_id", "_hit_doc_id")
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_hit_doc_id"]), "left_anti")
+    """``docs`` without those in which a benchmark window occurs; all columns and other rows stay."""
+    hits = benchmark_hits(docs, benchmark, window).where(F.size("hits") > 0)
+    bad = hits.select(F.col("text_key").alias("_hit_text_key")).distinct()
+    return docs.join(bad, text_key(docs["text"]) == bad["_hit_text_key"], "left_anti")
 
 
 def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``doc_id, text`` with the words that benchmark windows cover cut out of the texts."""
     hits = benchmark_hits(docs, benchmark, window).where(F.size("hits") > 0)
-    hits = hits.groupBy(F.col("doc_id").alias("hit_id")).agg(F.array_distinct(F.flatten(F.collect_list(hit_words(F.col("hits"))))).alias("gone"))
+    hits = hits.groupBy("text_key").agg(hit_words(F.first("hits")).alias("gone"))
     parts = F.regexp_extract_all(F.col("text"), F.lit(WORD_AND_GAP), F.lit(0))
     kept = F.array_join(F.filter(parts, lambda _, i: ~F.array_contains("gone", i)), "")
-    docs = docs.select("doc_id", "text")
-    return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
-        "doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text")
-    )
+    docs = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
+    return docs.join(hits, "text_key", "left").select("doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text"))
