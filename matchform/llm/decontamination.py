@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.words import plain_words
+from matchform.llm.words import plain_words, text_key
 from matchform.session import checkpointed
 
 #: So many hashes, of 8 bytes each, are broadcast at most; more are joined by a shuffle.
@@ -78,11 +78,6 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def text_key(text: Column) -> Column:
-    """128 bits that stand for a text."""
-    return F.struct(F.xxhash64(text).alias("one"), F.xxhash64(F.lit(1), text).alias("other"))
-
-
 def known_blocks(windows: DataFrame, lengths: list[int], limit: int) -> DataFrame:
     """``known``: the hashes of all blocks of benchmark windows, to be broadcast if there are no more than ``limit``."""
     pieces = F.split("window", " ")

@@ -3,11 +3,13 @@
 Every run of ``GRAM`` words of a document is joined to the places where it
 stands in the templates.  Matches of one copy of a notice lie on one diagonal
 (place in the document minus place in the template), or on neighbouring ones
-where words were added or left out.  Diagonals close to each other are merged,
-and a span stands if it covers enough of its template.
+where words were added or left out.  Diagonals close to each other are merged.
+The words of the spans found so are then compared with the template's, and a span
+stands if it holds enough of them.
 
 Besides, fixed phrases are looked up word by word.  Everything runs in DataFrame
-functions; the templates are a short list, so their side of the join is small.
+functions.  The templates are a short list, so their side of the join is small;
+the spans are broadcast to the texts only if there are few.
 
 Inputs: null and empty texts have no words and no notices.  Repeated rows each
 get their own result.  Other columns are ignored.
@@ -15,13 +17,16 @@ get their own result.  Other columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from matchform.llm.words import plain_words
+from matchform.llm.license_texts import NOTICES
+from matchform.llm.words import plain_words, text_key
+from matchform.session import checkpointed
 
 GRAM = 3
 PLACES = "array<struct<label:string,start:int>>"
@@ -29,17 +34,8 @@ PLACES = "array<struct<label:string,start:int>>"
 #: Phrases that alone tell of a licence, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Usual notices of public licences, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "CC-BY-4.0": "licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0",
-}
+#: So many texts with spans are broadcast at most; more are joined by a shuffle.
+BROADCAST_TEXTS = 200_000
 
 
 def word_grams(words: Column) -> Column:
@@ -48,9 +44,15 @@ def word_grams(words: Column) -> Column:
     return F.transform(F.slice(words, F.lit(1), last), lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, GRAM))))
 
 
-def template_grams(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
-    """``gram, template, at, n_grams`` of every run of words in the templates."""
-    rows = F.array(*(F.struct(F.lit(name).alias("template"), F.lit(text).alias("text")) for name, text in notices.items()))
+def word_runs(words: Column) -> Column:
+    """Each different run of ``GRAM`` words as text."""
+    last = F.greatest(F.size(words) - (GRAM - 1), F.lit(0))
+    return F.array_distinct(F.transform(F.slice(words, F.lit(1), last), lambda w, i: F.concat_ws(" ", F.slice(words, i + 1, F.lit(GRAM)))))
+
+
+def template_grams(spark: SparkSession, notices: Sequence[tuple[str, str]]) -> DataFrame:
+    """``gram, template, at, n_grams`` of every run of words in the templates, which are numbered from 0."""
+    rows = F.array(*(F.struct(F.lit(number).alias("template"), F.lit(text).alias("text")) for number, (_, text) in enumerate(notices)))
     grams = spark.range(1).select(F.inline(rows)).select("template", word_grams(plain_words(F.col("text"))).alias("grams"))
     return grams.select("template", F.size("grams").alias("n_grams"), F.posexplode("grams").alias("at", "gram"))
 
@@ -65,43 +67,46 @@ def phrase_places(words: Column, phrase: str, label: str) -> Column:
     return F.when(present, places).otherwise(F.array().cast(PLACES))
 
 
-def license_spans(docs: DataFrame, notices: dict[str, str] | None = None, coverage: float = 0.75, shift: int = 2) -> DataFrame:
-    """A row per document: ``row, doc_id, n_words, phrases, spans``.
-
-    ``phrases`` is an array of ``label, start``; ``spans`` one of ``template,
-    start, end, coverage`` (words from 0, end exclusive) for spans that hold at
-    least ``coverage`` of their template.  Diagonals up to ``shift`` apart merge.
-    """
-    words = F.col("words")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", plain_words(F.col("text")).alias("words"))
-    phrases = F.concat(*(phrase_places(words, phrase, label) for phrase, label in PHRASES.items()))
-    # The null before the hashes is the row that every document keeps.
-    grams = F.concat(F.array(F.lit(None).cast("long")), word_grams(words))
-    rows = rows.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), phrases.alias("found"), grams.alias("grams"))
-    rows = rows.select("row", "doc_id", "n_words", "found", F.posexplode("grams").alias("place", "hash"))
-    templates = template_grams(docs.sparkSession, notices or NOTICES)
-    votes = (
-        rows.join(templates, F.col("hash") == F.col("gram"), "left")
-        .where("place = 0 or gram is not null")
-        .select("row", "doc_id", "n_words", F.when(F.col("place") == 0, F.col("found")).alias("phrases"), "template", "n_grams", "at", (F.col("place") - 1).alias("start"), (F.col("place") - 1 - F.col("at")).alias("diagonal"))
+def voted_spans(texts: DataFrame, notices: Sequence[tuple[str, str]], coverage: float, shift: int) -> DataFrame:
+    """``text_key, votes``: spans as ``start, end, template`` by the hashes of ``texts`` (``text_key, words``)."""
+    grams = texts.select("text_key", F.posexplode(word_grams(F.col("words"))).alias("start", "gram"))
+    votes = grams.join(F.broadcast(template_grams(texts.sparkSession, notices)), "gram").withColumn("diagonal", F.col("start") - F.col("at"))
+    diagonals = votes.groupBy("text_key", "template", "n_grams", "diagonal").agg(
+        F.min("start").alias("first"), F.max("start").alias("last"), F.collect_set("at").alias("places")
     )
-    diagonals = votes.groupBy("row", "doc_id", "n_words", "template", "n_grams", "diagonal").agg(
-        F.first("phrases", ignorenulls=True).alias("phrases"), F.min("start").alias("first"), F.max("start").alias("last"), F.collect_set("at").alias("places")
-    )
-    order = Window.partitionBy("row", "template").orderBy("diagonal")
+    order = Window.partitionBy("text_key", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > shift, F.lit(False))
     merged = (
         diagonals.withColumn("apart", apart.cast("int"))
         .withColumn("span", F.sum("apart").over(order))
-        .groupBy("row", "doc_id", "n_words", "template", "n_grams", "span")
-        .agg(
-            F.first("phrases", ignorenulls=True).alias("phrases"),
-            F.min("first").alias("start"),
-            (F.max("last") + GRAM).alias("end"),
-            (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("n_grams")).alias("coverage"),
-        )
-    )
-    whole = F.when(F.col("coverage") >= coverage, F.struct("template", "start", "end", "coverage"))
-    return merged.groupBy("row", "doc_id", "n_words").agg(
-        F.first("phrases", ignorenulls=True).alias("phrases"), F.array_sort(F.collect_list(whole)).alias("spans")
+        .groupBy("text_key", "template", "n_grams", "span")
+        .agg(F.min("first").alias("start"), (F.max("last") + GRAM).alias("end"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
     )
+    spans = merged.where(F.size("places") >= coverage * F.col("n_grams"))
+    return spans.groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", "end", "template"))).alias("votes"))
+
+
+def license_spans(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, coverage: float = 0.75, shift: int = 2) -> DataFrame:
+    """A row per document: ``doc_id, n_words, phrases, spans``.
+
+    ``notices`` are pairs of a label and a text.  ``phrases`` is an array of ``label,
+    start``; ``spans`` one of ``template`` (the label), ``start, end, coverage`` (words
+    from 0, end exclusive) for spans that hold at least ``coverage`` of the runs of
+    words in their text.  Diagonals up to ``shift`` apart merge.
+    """
+    words = F.col("words")
+    texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), plain_words(F.col("text")).alias("words"))
+    votes = checkpointed(voted_spans(texts, notices, coverage, shift))
+    if votes.count() <= BROADCAST_TEXTS:
+        votes = F.broadcast(votes)
+    labels, runs = F.array(*(F.lit(label) for label, _ in notices)), F.array(*(word_runs(plain_words(F.lit(text))) for _, text in notices))
+
+    def compared(span: Column) -> Column:
+        wanted = F.get(runs, span["template"])
+        there = F.array_intersect(word_runs(F.slice(words, span["start"] + 1, span["end"] - span["start"])), wanted)
+        return F.struct(F.get(labels, span["template"]).alias("template"), span["start"].alias("start"), span["end"].alias("end"), (F.size(there) / F.size(wanted)).alias("coverage"))
+
+    phrases = F.concat(*(phrase_places(words, phrase, label) for phrase, label in PHRASES.items()))
+    spans = F.filter(F.transform("votes", compared), lambda s: s["coverage"] >= coverage)
+    none = F.array().cast("array<struct<template:string,start:int,end:int,coverage:double>>")
+    return texts.join(votes, "text_key", "left").select("doc_id", F.size("words").cast("long").alias("n_words"), phrases.alias("phrases"), F.coalesce(spans, none).alias("spans"))

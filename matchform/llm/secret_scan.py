@@ -40,8 +40,9 @@ ASSIGNMENT = Rule(
     group=2,
     least=12,
 )
-ACCESS_KEY = Rule("access", r"AKIA[A-Z0-9]+", least=18)
-HEX_RUN = Rule("hex", r"[0-9a-f]+", least=16)
+# These match whole runs, so asking for their least length here skips the many short ones.
+ACCESS_KEY = Rule("access", r"AKIA[A-Z0-9]{14,}")
+HEX_RUN = Rule("hex", r"[0-9a-f]{16,}")
 BASE_RULES = (ASSIGNMENT, ACCESS_KEY, HEX_RUN)
 
 #: Documented formats of credentials.

@@ -1,4 +1,4 @@
-"""Column expressions for words that ignore case and punctuation."""
+"""Column expressions for words that ignore case and punctuation, and for telling texts apart."""
 
 from __future__ import annotations
 
@@ -20,3 +20,8 @@ def ascii_lower(text: Column) -> Column:
 def plain_words(text: Column) -> Column:
     """The words of ``text`` in lower case; an empty array for null."""
     return F.coalesce(F.array_remove(F.split(ascii_lower(text), SEPARATORS), ""), F.array().cast("array<string>"))
+
+
+def text_key(text: Column) -> Column:
+    """128 bits that stand for a text."""
+    return F.struct(F.xxhash64(text).alias("one"), F.xxhash64(F.lit(1), text).alias("other"))
