@@ -12,6 +12,20 @@ def _digest(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
+def _with_least(links: DataFrame, least: DataFrame, total: int) -> DataFrame:
+    """``links`` with ``low`` of their node ``a``.
+
+    The root of a large group holds most of its links.  So nodes with more than
+    a quarter of a partition's fair share of all links are joined by a broadcast;
+    there are at most eight of them for each partition.
+    """
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busy = F.col("links") > total / (4 * partitions)
+    few = F.broadcast(least.where(busy).select("a", "low"))
+    rest = links.join(few, "a", "left_anti").join(least.where(~busy).select("a", "low"), "a")
+    return rest.unionByName(links.join(few, "a"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``links`` (``a``, ``b``) but the roots, the smallest node of each component.
 
@@ -24,8 +38,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while seen != (now := _digest(links)):
         seen = now
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("*").alias("links"))
+        large = _with_least(both.where("b > a"), checkpointed(least), now[0])
+        large = large.select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = checkpointed(small.unionByName(least.withColumnRenamed("low", "b")).distinct())
