@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -74,3 +75,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     folder = ensure_checkpoint_dir(spark).rstrip("/") + f"/tables/{uuid.uuid4().hex}"
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int) -> DataFrame:
+    """``df``, written once, and marked for a broadcast join if it has no more than ``most_rows`` rows."""
+    written = checkpointed(df)
+    return F.broadcast(written) if written.count() <= most_rows else written
