@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.words import plain_words, text_key
-from matchform.session import checkpointed
+from matchform.session import broadcast_if_small, checkpointed
 
 #: So many hashes, of 8 bytes each, are broadcast at most; more are joined by a shuffle.
 BROADCAST_HASHES = 4_000_000
@@ -82,8 +82,7 @@ def known_blocks(windows: DataFrame, lengths: list[int], limit: int) -> DataFram
     """``known``: the hashes of all blocks of benchmark windows, to be broadcast if there are no more than ``limit``."""
     pieces = F.split("window", " ")
     each = [windows.where(F.col("length") == n).select(F.explode(window_blocks(pieces, n)).alias("known")) for n in lengths]
-    known = checkpointed(reduce(DataFrame.unionByName, each).distinct())
-    return F.broadcast(known) if known.count() <= limit else known
+    return broadcast_if_small(reduce(DataFrame.unionByName, each).distinct(), limit)
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_hashes: int = BROADCAST_HASHES) -> DataFrame:

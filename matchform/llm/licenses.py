@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from matchform.llm.license_texts import NOTICES
 from matchform.llm.words import plain_words, text_key
-from matchform.session import checkpointed
+from matchform.session import broadcast_if_small
 
 GRAM = 3
 PLACES = "array<struct<label:string,start:int>>"
@@ -96,9 +96,7 @@ def license_spans(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     """
     words = F.col("words")
     texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), plain_words(F.col("text")).alias("words"))
-    votes = checkpointed(voted_spans(texts, notices, coverage, shift))
-    if votes.count() <= BROADCAST_TEXTS:
-        votes = F.broadcast(votes)
+    votes = broadcast_if_small(voted_spans(texts, notices, coverage, shift), BROADCAST_TEXTS)
     labels, runs = F.array(*(F.lit(label) for label, _ in notices)), F.array(*(word_runs(plain_words(F.lit(text))) for _, text in notices))
 
     def compared(span: Column) -> Column:

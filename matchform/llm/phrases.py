@@ -25,10 +25,11 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.session import checkpointed
+from matchform.operators.ordering import with_positions
+from matchform.session import broadcast_if_small, checkpointed
 
 UNKNOWN_LANGUAGE = "und"
 LONGEST = 3
@@ -51,6 +52,8 @@ LOWER[0x41:0x5B] += 0x20
 COUNTS = "fingerprint long, n long, witness long"
 #: A task adds up equal fingerprints among so many before it sends them.
 COMBINED = 3_000_000
+#: The first places of so many languages are broadcast at most; more are joined by a shuffle.
+MOST_LANGUAGES = 100_000
 
 
 @cache
@@ -320,10 +323,9 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, bits: int =
     longer = longer.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     kept = scored.join(longer, ["lang", "phrase"], "left").where("longer is null or 100 * longer < 50 * a")
 
-    # A language can hold most phrases, so its best are chosen from the best of many parts.
-    order = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
-    part_of = F.pmod(F.xxhash64("phrase"), F.lit(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    best = kept.withColumn("part", part_of).withColumn("place", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
-    best = best.where(F.col("place") <= top).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
+    # A language can hold most phrases, so all are put in order over many tasks, language by language.
+    placed = with_positions(kept, [F.asc("lang"), F.desc("cut.score"), F.desc("a"), F.asc("phrase")])
+    first = broadcast_if_small(placed.groupBy("lang").agg(F.min("position").alias("first")), MOST_LANGUAGES)
+    best = placed.join(first, "lang").withColumn("rank", F.col("position") - F.col("first") + 1).where(F.col("rank") <= top)
     total = found.where("size = 0").select("lang", "n")
-    return best.where(F.col("rank") <= top).join(total, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return best.join(total, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
