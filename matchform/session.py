@@ -63,6 +63,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+_tables_written: list[str] = []
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the checkpoint folder and return a frame reading it.
 
@@ -73,10 +76,24 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = ensure_checkpoint_dir(spark).rstrip("/") + f"/tables/{uuid.uuid4().hex}"
+    _tables_written.append(folder)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def remove_checkpointed(spark: SparkSession) -> int:
+    """Delete the tables that ``checkpointed`` has written in this process; return how many there were.
+
+    Call it between jobs: frames that still read these tables fail afterwards.
+    """
+    from matchform.sources.sinks import delete_folder
+
+    folders = [_tables_written.pop() for _ in range(len(_tables_written))]
+    for folder in folders:
+        delete_folder(spark, folder)
+    return len(folders)
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int) -> DataFrame:
     """``df``, written once, and marked for a broadcast join if it has no more than ``most_rows`` rows."""
     written = checkpointed(df)

@@ -14,9 +14,9 @@ text and files whose goal columns are integers can be unified.
 from __future__ import annotations
 
 import fnmatch
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,26 +83,21 @@ def list_season_files(spark: SparkSession, root: str) -> list[str]:
 
 
 NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
-# Files whose schemas are read side by side; each is a small Spark job of its own.
-SCHEMA_READERS = 16
 
 
-def _file_schema(spark: SparkSession, path: str):
-    """A file's schema; nanosecond timestamps are read as epoch nanoseconds.
+def file_types(spark: SparkSession, paths: Sequence[str]) -> dict[str, dict[str, str]]:
+    """The types of each Parquet file's columns, read in one job; only names and types reach the driver."""
 
-    Spark cannot load Parquet ``TIMESTAMP(NANOS)`` columns, which pandas writes
-    by default, unless ``spark.sql.legacy.parquet.nanosAsLong`` is set.  The
-    setting only affects files that would otherwise fail to load, so it is
-    turned on for the session when such a file is met, and stays on because
-    the scans read it when they run.
-    """
-    try:
-        return spark.read.parquet(path).schema
-    except Exception as exc:
-        if "TIMESTAMP(NANOS" not in str(exc):
-            raise
-        spark.conf.set(NANOS_AS_LONG, "true")
-        return spark.read.parquet(path).schema
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.parquet as pq
+
+        for batch in batches:
+            schemas = [pq.read_schema(pa.BufferReader(content.as_buffer())) for content in batch.column(1)]
+            types = pa.array([[(f.name, str(f.type)) for f in schema] for schema in schemas], pa.map_(pa.string(), pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), types], ["path", "types"])
+
+    files = spark.read.format("binaryFile").load(list(paths)).select("path", "content")
+    return {r["path"]: r["types"] for r in files.mapInArrow(read, "path string, types map<string,string>").collect()}
 
 
 def _kickoff(dtype) -> Column:
@@ -121,24 +116,23 @@ def read_season_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     the seven raw columns; a file lacking any fails with ``ValueError`` naming
     the file and the columns.  Columns beyond the seven are dropped.
     """
-    groups: dict[str, list[str]] = {}
-    kinds: dict[str, object] = {}
-    with ThreadPoolExecutor(SCHEMA_READERS) as readers:
-        schemas = list(readers.map(lambda path: _file_schema(spark, path), paths))
-    for path, schema in zip(paths, schemas, strict=True):
-        missing = [c for c in RAW_COLUMNS if c not in schema.fieldNames()]
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, types in sorted(file_types(spark, paths).items()):
+        missing = [c for c in RAW_COLUMNS if c not in types]
         if missing:
+            path = next(p for p in [*paths, path] if path == p or path.startswith(f"{p}/"))  # a season file may be a folder of parts
             raise ValueError(f"{path}: missing columns {missing}")
-        key = ",".join(f"{schema[c].name}:{schema[c].dataType.simpleString()}" for c in RAW_COLUMNS)
-        groups.setdefault(key, []).append(path)
-        kinds[key] = schema["date"].dataType
+        if types["date"].startswith("timestamp[ns"):
+            # Only files that would otherwise fail to load are affected.  It stays on, as the scans read it when they run.
+            spark.conf.set(NANOS_AS_LONG, "true")
+        groups.setdefault(tuple(types[c] for c in RAW_COLUMNS), []).append(path)
     frames = []
-    for key, group in groups.items():
+    for group in groups.values():
         scan = spark.read.parquet(*group)
         cols = []
         for c in RAW_COLUMNS:
             if c == "date":
-                cols.append(_kickoff(kinds[key]))
+                cols.append(_kickoff(scan.schema["date"].dataType))
             elif c in ("home_goals", "away_goals"):
                 cols.append(F.col(c).cast("string"))
             else:

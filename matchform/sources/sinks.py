@@ -56,6 +56,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _Fs(spark, path).exists()
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
+    folder = _Fs(spark, path)
+    folder.delete(folder.path)
+
+
 def child_path(parent: str, *names: str) -> str:
     """Join path parts with ``/``, which every Hadoop file system accepts."""
     return "/".join([parent.rstrip("/"), *names])

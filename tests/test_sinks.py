@@ -77,3 +77,13 @@ def test_a_failed_season_write_keeps_the_old_season(spark, scratch):
     with pytest.raises(Exception, match="late"):
         write_season_tables(raw_rows(spark, "AAA", 2023, 5), store, broken)
     assert stored_counts(spark, store) == {("AAA", 2023): 3}
+
+
+def test_written_intermediate_tables_can_be_removed(spark):
+    from matchform.session import checkpointed, remove_checkpointed
+    from matchform.sources.sinks import path_exists
+
+    kept = checkpointed(spark.range(5))
+    folder = kept.inputFiles()[0].rsplit("/", 1)[0]
+    assert path_exists(spark, folder) and remove_checkpointed(spark) >= 1
+    assert not path_exists(spark, folder) and remove_checkpointed(spark) == 0
