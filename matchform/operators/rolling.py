@@ -305,6 +305,34 @@ def add_competition_form(history: DataFrame, window_size: int = 5) -> DataFrame:
     return _output(history, out.withColumns(means), list(means))
 
 
+SPAN_HALF_LIVES = 500
+
+
+def add_decayed_form(history: DataFrame, half_life_days: float = 90) -> DataFrame:
+    """``decayed_<metric>``: means over a team's earlier matches, of which each counts half as much every ``half_life_days``.
+
+    Matches at the same kickoff don't count, nor do rows without a date, which get
+    nulls.  Weights that grow with time turn the decaying sums into running ones.  So
+    that they never overflow, time is cut into spans of 500 half-lives: a row reads its
+    own span up to its kickoff and the whole span before; what is older weighs nothing.
+    """
+    require_columns(history, FORM_REQUIRED + EXTENDED_REQUIRED, "add_decayed_form")
+    age = utc_micros(F.col("date")) / F.lit(half_life_days * MICROS_PER_DAY)
+    out = _by_team(history).withColumn("_span", F.floor(age / SPAN_HALF_LIVES)).withColumn("_age", age - F.col("_span") * SPAN_HALF_LIVES)
+    own = Window.partitionBy("team", _SPREAD, "_span").orderBy(utc_micros(F.col("date"))).rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("team", _SPREAD).orderBy("_span").rangeBetween(-1, -1)
+
+    def decayed(value: Column) -> Column:
+        grown = F.sum(value * F.pow(F.lit(2.0), F.col("_age")))
+        older = F.sum(value * F.pow(F.lit(2.0), F.col("_age") - SPAN_HALF_LIVES))
+        return F.coalesce(grown.over(own), F.lit(0.0)) + F.coalesce(older.over(before), F.lit(0.0))
+
+    weight = decayed(F.lit(1.0))
+    metrics = dict.fromkeys(f.metric for f in FEATURES)
+    means = {f"decayed_{m}": F.when(F.col("date").isNotNull(), _named(F.try_divide(decayed(F.col(m)), weight))) for m in metrics}
+    return _output(history, out.withColumns(means), list(means))
+
+
 PLAYED = "_played"
 
 

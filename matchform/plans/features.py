@@ -37,6 +37,7 @@ from matchform.operators.ordering import with_positions
 from matchform.operators.rolling import (
     add_competition_form,
     add_days_rest,
+    add_decayed_form,
     add_extended_rolling_features,
     add_form_of_upcoming,
     add_prior_means,
@@ -283,6 +284,12 @@ def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_point_in_time_features(read_matches(spark, tables_dir))
 
 
+def decayed_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form over all earlier matches, of which each counts half as much every 90 days."""
+    found = add_decayed_form(_history(spark, tables_dir), 90)
+    return found.select(*KEY_COLUMNS, *[c for c in found.columns if c.startswith("decayed_")])
+
+
 def upcoming_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One pre-match feature row per fixture of ``results`` that is still to be played."""
     fills = fit_fill_values(_form_history(spark, tables_dir), ROLLING_COLUMNS)

@@ -313,3 +313,12 @@ FROM ({MATCH_LEVEL_JOIN_SQL}) AS u LEFT JOIN fills ON u.date = fills.date"""
 
 
 POINT_IN_TIME_FEATURES_SQL = _point_in_time()
+
+DECAYED_FORM_SQL = f"""WITH history AS ({TEAM_HISTORY_SQL}),
+weighted AS (
+  SELECT h.match_id, h.is_home, h.team, h.date, pow(2, -epoch(h.date - p.date) / (90 * 86400)) AS weight, p.*
+  FROM history h LEFT JOIN history p ON p.team = h.team AND p.date < h.date
+)
+SELECT match_id, is_home, team, date,
+       {", ".join(f"sum(weight * {m}) / sum(weight) AS decayed_{m}" for m in ("win", "goals_for", "goals_against", "points", "goal_difference", "clean_sheet"))}
+FROM weighted GROUP BY match_id, is_home, team, date"""

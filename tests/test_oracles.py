@@ -36,6 +36,7 @@ JOBS = [
     (features.match_features, features_sql.MATCH_FEATURES_SQL),
     (features.point_in_time_features, features_sql.POINT_IN_TIME_FEATURES_SQL),
     (features.competition_form, features_sql.COMPETITION_FORM_SQL),
+    (features.decayed_form, features_sql.DECAYED_FORM_SQL),
     (features.season_match_features, features_sql.SEASON_MATCH_FEATURES_SQL),
     (features.window_sweep_table, features_sql.WINDOW_SWEEP_SQL),
     (features.venue_contrast_table, features_sql.VENUE_CONTRAST_SQL),
