@@ -98,6 +98,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, broa
     hashes = F.concat(*(F.transform(document_blocks(F.col("words"), n), lambda b: b["hash"]) for n in lengths))
     read = checkpointed(texts.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"), hashes.alias("hashes")))
     near = read.select("text_key", F.explode("hashes").alias("known")).join(known, "known", "left_semi").select("text_key").distinct()
+    near = broadcast_if_small(near, broadcast_hashes // 4)  # a text's key takes more room than a hash
 
     blocks = F.concat(*(document_blocks(F.col("words"), n) for n in lengths))
     found = texts.join(near, "text_key", "left_semi").select("text_key", F.inline(blocks)).join(known, F.col("hash") == F.col("known"), "left_semi")
@@ -108,6 +109,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, broa
     )
     places = found.select("text_key", "length", F.inline(around)).join(windows, ["length", "window"])
     hits = places.groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", "length", "items"))).alias("hits"))
+    hits = broadcast_if_small(hits, broadcast_hashes // 40)  # these rows hold lists
     return read.drop("hashes").join(hits, "text_key", "left").select("doc_id", "text_key", "n_words", F.coalesce("hits", no_hits).alias("hits"))
 
 
