@@ -22,6 +22,11 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # What Spark remembers of finished jobs would add up over all tests.
+            "spark.sql.ui.retainedExecutions": "5",
+            "spark.ui.retainedJobs": "50",
+            "spark.ui.retainedStages": "50",
+            "spark.ui.retainedTasks": "1000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
