@@ -22,7 +22,7 @@ from matchform.plans.features import DEFAULT_WINDOW
 from matchform.plans.ingest import flatten_matches, raw_rows
 from matchform.schemas import DEFAULT_DAYS_REST, FEATURES, MATCH_FEATURE_COLUMNS, ROLLING_COLUMNS, SIDE_VALUES
 from matchform.session import checkpointed
-from matchform.sources.tables import read_table
+from matchform.sources.tables import read_fixture_table
 
 SEASON = ("competition", "season")
 METRICS = tuple(dict.fromkeys(f.metric for f in FEATURES))
@@ -142,4 +142,4 @@ def build_features_as_known(docs: DataFrame, window_size: int = DEFAULT_WINDOW)
 
 def features_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features of every fixture in ``payloads`` as they stood before its kickoff."""
-    return build_features_as_known(read_table(spark, tables_dir, "payloads"))
+    return build_features_as_known(read_fixture_table(spark, tables_dir, "payloads"))

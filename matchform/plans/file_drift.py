@@ -14,7 +14,7 @@ from matchform.functions.calendar import MICROS_PER_DAY, infer_season, utc_micro
 from matchform.operators.checks import require_columns
 from matchform.plans.canonical import season_union
 from matchform.sources.sinks import child_path, path_exists, scratch_root
-from matchform.sources.tables import read_table
+from matchform.sources.tables import read_fixture_table
 
 SUMMARY = "source_file string, kind string, value long, n long"
 
@@ -79,5 +79,5 @@ def file_drift(summaries: DataFrame) -> DataFrame:
 
 def season_file_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum up all archived season files and compare each with the others."""
-    rows = season_union(read_table(spark, tables_dir, "season_rows"))
+    rows = season_union(read_fixture_table(spark, tables_dir, "season_rows"))
     return file_drift(add_summaries(rows, child_path(scratch_root(spark, "file-drift"), "summaries")))

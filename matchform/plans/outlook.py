@@ -18,7 +18,7 @@ from matchform.functions.identity import club_key
 from matchform.functions.parsing import parse_date_strict
 from matchform.operators.checks import require_columns
 from matchform.schemas import MATCH_COLUMNS
-from matchform.sources.tables import read_table
+from matchform.sources.tables import read_fixture_table
 
 SEASON = 2025
 #: Times that each league is played out.  A chance is then off by 0.005 at most in two of three cases.
@@ -97,4 +97,4 @@ def season_outlook(matches: DataFrame, season: int) -> DataFrame:
 
 def season_outlook_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outlook of every league of ``results`` for season 2025."""
-    return season_outlook(read_table(spark, tables_dir, "results"), SEASON)
+    return season_outlook(read_fixture_table(spark, tables_dir, "results"), SEASON)

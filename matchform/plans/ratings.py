@@ -24,7 +24,7 @@ from matchform.functions.parsing import parse_date_strict
 from matchform.operators.checks import require_columns
 from matchform.schemas import MATCH_COLUMNS
 from matchform.session import checkpointed
-from matchform.sources.tables import read_table
+from matchform.sources.tables import read_fixture_table
 
 
 #: The equations are solved until what is left of them has shrunk to this share.
@@ -113,4 +113,4 @@ def rate_clubs(matches: DataFrame) -> DataFrame:
 
 def team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rate the clubs of ``pyramid_results`` in every season."""
-    return rate_clubs(read_table(spark, tables_dir, "pyramid_results"))
+    return rate_clubs(read_fixture_table(spark, tables_dir, "pyramid_results"))

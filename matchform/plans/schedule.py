@@ -18,7 +18,7 @@ from matchform.functions.identity import club_key
 from matchform.functions.parsing import parse_date_strict
 from matchform.operators.checks import require_columns
 from matchform.schemas import MATCH_COLUMNS
-from matchform.sources.tables import read_table
+from matchform.sources.tables import read_fixture_table
 
 
 def schedule_load(matches: DataFrame, days: Sequence[int] = (14, 28)) -> DataFrame:
@@ -128,9 +128,9 @@ def table_positions(matches: DataFrame) -> DataFrame:
 
 def schedule_load_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches of both sides of every ``results`` fixture in the 14 and 28 days before it."""
-    return schedule_load(read_table(spark, tables_dir, "results"), (14, 28))
+    return schedule_load(read_fixture_table(spark, tables_dir, "results"), (14, 28))
 
 
 def table_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League positions and points before every ``results`` fixture."""
-    return table_positions(read_table(spark, tables_dir, "results"))
+    return table_positions(read_fixture_table(spark, tables_dir, "results"))
