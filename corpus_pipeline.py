@@ -30,9 +30,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = language_id.train(docs, packing.default_tokenizer("piece_bpe_32k.model"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.predicted_language(docs, model)
-    strange = language_id.is_strange(found, docs, model)
-    return docs.where((found["lang_pred"] != language_id.UNKNOWN) & (found["score"] >= SURE_LANGUAGE) & ~strange)
+    judged = checkpointed(docs.withColumn("found", language_id.predicted_language(docs, model)))
+    found = F.col("found")
+    sure = (found["lang_pred"] != language_id.UNKNOWN) & (found["score"] >= SURE_LANGUAGE)
+    return judged.where(sure & ~language_id.is_strange(found, judged)).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -25,11 +25,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchform.session import checkpointed
+
 UNKNOWN = "und"
 FAR_BELOW = 1.5  # of log probability a letter
 ODD_WORDS = 100.0  # log probability that a few names or codes may cost any text
 LETTERS = regex.compile(r"\p{L}+")
 SHORT_WORD = 24  # longer words are scored one by one, and teach in parts of this length
+WORDS_AT_ONCE = 4000  # whose cuts are in memory together
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -128,7 +131,7 @@ class PieceModel:
         scores = np.zeros((len(words), len(self.languages)))
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         for low, high in ((1, 4), (5, 8), (9, 12), (13, 16), (17, SHORT_WORD)):  # little filling up
-            for rows in np.array_split(at := np.flatnonzero((lengths >= low) & (lengths <= high)), len(at) // 20_000 + 1):
+            for rows in np.array_split(at := np.flatnonzero((lengths >= low) & (lengths <= high)), len(at) // WORDS_AT_ONCE + 1):
                 if len(rows):
                     letters = _letters([words[i] for i in rows])
                     sums = self.forward(letters, self.pieces_of(letters))
@@ -165,39 +168,50 @@ def short_parts(words: list[str]) -> list[str]:
     return [w[i : i + SHORT_WORD] for w in words for i in range(0, len(w), SHORT_WORD)]
 
 
-def labelled_sample(docs: DataFrame, per_language: int) -> tuple[DataFrame, list[str]]:
-    """About ``per_language`` labelled documents of each language, chosen by a hash of the text, and the languages."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``lang, word, times``: how often each word, long ones in parts, stands in all texts labelled with a language."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words: dict[str, Counter] = {}
+            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                words.setdefault(lang, Counter()).update(short_parts(text_words(text)))
+            for lang, times in words.items():
+                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(times), "word": list(times), "times": pa.array(times.values(), pa.int64())})
+
     labelled = docs.where("lang is not null and text is not null").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n)))) if counts else F.lit(None)
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    return (labelled.where(share < shares[F.col("lang")]) if counts else labelled.limit(0)), sorted(counts)
+    return labelled.mapInArrow(count, "lang string, word string, times long").groupBy("lang", "word").agg(F.sum("times").alias("times"))
 
 
-def train(docs: DataFrame, model_path: str, per_language: int = 2000, rounds: int = 2) -> PieceModel:
-    """Learn from the columns ``text`` and ``lang`` of a sample of about ``per_language`` documents of each language."""
-    sample, languages = labelled_sample(docs, per_language)
+def train(docs: DataFrame, model_path: str, rounds: int = 2) -> PieceModel:
+    """Learn from the columns ``text`` and ``lang`` of all documents that have both.
+
+    The words are counted once; each round then reads every different word only once.
+    """
+    languages = sorted(r["lang"] for r in docs.where("lang is not null and text is not null").select("lang").distinct().collect())
     model = PieceModel.untrained(vocabulary_pieces(model_path), languages)
-    for _ in range(rounds if languages else 0):
+    if not languages:
+        return model
+    # Dealt out anew, because the few bytes of the counts would be merged into few tasks.
+    counted = checkpointed(word_counts(docs).repartition(4 * docs.sparkSession.sparkContext.defaultParallelism, "lang", "word"))
+    for _ in range(rounds):
         sent = docs.sparkSession.sparkContext.broadcast(model)
 
-        def count(batches: Iterable[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+        def expect(batches: Iterable[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             model = sent.value
             used = np.zeros(model.probability.shape)
             for batch in batches:
-                words: dict[str, Counter] = {}
-                for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    words.setdefault(lang, Counter()).update(short_parts(text_words(text)))
-                for lang, times in words.items():
-                    at, each = model.languages.index(lang), list(times)
-                    for i in range(0, len(each), 20_000):
-                        part = each[i : i + 20_000]
-                        used[:, at] += model.expected_counts(part, np.array([times[w] for w in part]), at)
+                langs, words, times = (np.array(c.to_pylist(), kind) for c, kind in zip(batch.columns, (object, object, np.int64), strict=True))
+                for at, lang in enumerate(model.languages):
+                    rows = np.flatnonzero(langs == lang)
+                    for i in range(0, len(rows), WORDS_AT_ONCE):
+                        part = rows[i : i + WORDS_AT_ONCE]
+                        used[:, at] += model.expected_counts(list(words[part]), times[part], at)
             piece, lang = np.nonzero(used)
             yield pa.RecordBatch.from_arrays([pa.array(piece, pa.int32()), pa.array(lang, pa.int32()), pa.array(used[piece, lang])], ["piece", "lang", "used"])
 
         # One row at most for each piece and language.
-        used = sample.mapInArrow(count, "piece int, lang int, used double").groupBy("piece", "lang").agg(F.sum("used").alias("used")).toPandas()
+        used = counted.mapInArrow(expect, "piece int, lang int, used double").groupBy("piece", "lang").agg(F.sum("used").alias("used")).toPandas()
         counts = np.full(model.probability.shape, 0.01)
         counts[used["piece"], used["lang"]] += used["used"]
         model = PieceModel(languages, model.keys, counts / counts.sum(axis=0), model.longest)
@@ -246,13 +260,13 @@ def predicted_language(docs: DataFrame, model: PieceModel, known_words: int = 20
     return predict(F.col("text"))
 
 
-def is_strange(found: Column, docs: DataFrame, model: PieceModel, per_language: int = 2000) -> Column:
+def is_strange(found: Column, docs: DataFrame) -> Column:
     """Whether a text is far less probable than ``docs`` labelled with its predicted language, as junk and other languages are.
 
-    ``found`` is the column of ``predicted_language``.
+    ``found`` is the result of ``predicted_language``.  All labelled rows of ``docs``
+    are read, so it should be a stored column there.
     """
-    sample, _ = labelled_sample(docs, per_language)
-    right = sample.select("lang", predicted_language(sample, model).alias("found")).where("lang = found.lang_pred")
+    right = docs.select("lang", found.alias("found")).where("lang = found.lang_pred")
     strange = F.lit(False)
     # One row per language.
     for lang, usual in right.groupBy("lang").agg(F.percentile_approx("found.letter_score", 0.5)).collect():

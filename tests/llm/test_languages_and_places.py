@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchform.llm import packing, secret_scan
 from matchform.llm.arrays import running
-from matchform.llm.language_id import PieceModel, vocabulary_pieces
+from matchform.llm.language_id import PieceModel, is_strange, vocabulary_pieces, word_counts
 
 
 def test_word_scores_sum_all_cuts_over_the_whole_vocabulary():
@@ -59,3 +59,14 @@ def test_thousands_of_secrets_in_one_text(spark):
             kept += text[at:start] + f"[{kinds[kind]}]"
         at = max(at, end)
     assert secret_scan.redact_documents(docs).first().text == kept + text[at:]
+
+
+def test_every_labelled_text_teaches(spark):
+    docs = spark.range(5000).select(F.lit("Ab cd ab").alias("text"), F.when(F.col("id") > 0, "x").alias("lang"))
+    assert {(r["lang"], r["word"]): r["times"] for r in word_counts(docs).collect()} == {("x", "ab"): 9998, ("x", "cd"): 4999}
+
+
+def test_strange_texts_are_told_by_all_labelled_ones(spark):
+    rows = [("x", ("x", 1.0, 1000, -1.0))] * 3000 + [("x", ("x", 1.0, 1000, -2.0))] * 2999 + [(None, ("x", 1.0, 1000, -2.7))]
+    docs = spark.createDataFrame(rows, "lang string, found struct<lang_pred: string, score: double, letters: long, letter_score: double>")
+    assert docs.where(is_strange(F.col("found"), docs)).count() == 1
