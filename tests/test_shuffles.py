@@ -8,7 +8,9 @@ from frames import MATCH_DDL, weekly
 from matchform.operators.ordering import match_order
 from matchform.plans.canonical import sorted_canonical
 from matchform.plans.features import build_match_features
+from matchform.session import checkpointed
 from matchform.sources import tables
+from matchform.sources.sinks import publish_table
 
 
 def plan(df) -> str:
@@ -16,11 +18,11 @@ def plan(df) -> str:
 
 
 def test_pairing_and_the_final_order_share_one_shuffle(spark):
-    features = build_match_features(weekly(spark, [("A", 1, 0, "B"), ("B", 2, 2, "A")]))
-    steps = plan(features.orderBy(*match_order()))
+    paired = build_match_features(weekly(spark, [("A", 1, 0, "B"), ("B", 2, 2, "A")]))
+    steps = plan(paired.orderBy(*match_order()))
     assert steps.count("Exchange rangepartitioning") == 1
     assert "Exchange hashpartitioning" not in steps
-    assert [r["match_id"] for r in features.orderBy(*match_order()).collect()] == [1, 2]
+    assert [r["match_id"] for r in paired.orderBy(*match_order()).collect()] == [1, 2]
 
 
 @pytest.mark.parametrize("home", ["A", None])
@@ -47,3 +49,14 @@ def test_large_tables_get_more_shuffle_partitions(spark, scratch, monkeypatch):
         assert int(spark.conf.get("spark.sql.shuffle.partitions")) > int(before)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_written_steps_leave_no_shuffle_files(spark, scratch):
+    def files() -> set[str]:
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for f in disk.getAllFiles().mkString("\n").splitlines() if (name := f.split("/")[-1]).startswith("shuffle_")}
+
+    before = files()
+    kept = checkpointed(spark.range(1000).repartition(3, "id"))
+    publish_table(kept.repartition(3, "id"), f"{scratch}/table", sort_by=["id"])
+    assert not files() - before
