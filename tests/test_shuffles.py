@@ -7,7 +7,7 @@ from frames import MATCH_DDL, weekly
 
 from matchform.operators.ordering import match_order
 from matchform.plans.canonical import sorted_canonical
-from matchform.plans.features import build_match_features
+from matchform.plans.features import build_match_features, build_team_form_history
 from matchform.session import checkpointed
 from matchform.sources import tables
 from matchform.sources.sinks import publish_table
@@ -60,3 +60,10 @@ def test_written_steps_leave_no_shuffle_files(spark, scratch):
     kept = checkpointed(spark.range(1000).repartition(3, "id"))
     publish_table(kept.repartition(3, "id"), f"{scratch}/table", sort_by=["id"])
     assert not files() - before
+
+
+def test_outcomes_are_told_after_the_shuffle_by_team(spark):
+    steps = plan(build_team_form_history(weekly(spark, [("A", 1, 0, "B"), ("B", 2, 2, "A")])))
+    below = steps[steps.index("Exchange hashpartitioning(team") :]
+    assert "goals_for" in below
+    assert "AS win" not in below and "AS clean_sheet" not in below
