@@ -7,6 +7,7 @@ from frames import MATCH_DDL, weekly
 
 from matchform.operators.ordering import match_order
 from matchform.plans.canonical import sorted_canonical
+from matchform.plans import features
 from matchform.plans.features import build_match_features, build_team_form_history
 from matchform.session import checkpointed
 from matchform.sources import tables
@@ -67,3 +68,10 @@ def test_outcomes_are_told_after_the_shuffle_by_team(spark):
     below = steps[steps.index("Exchange hashpartitioning(team") :]
     assert "goals_for" in below
     assert "AS win" not in below and "AS clean_sheet" not in below
+
+
+def test_window_sweep_moves_only_wins(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(features, "checkpointed", lambda df: written.append(df.columns) or df)
+    features.window_sweep(weekly(spark, [("A", 1, 0, "B")]), (2, 3))
+    assert written == [["match_id", "date", "team", "opponent", "is_home", "rolling_win_rate_w2", "rolling_win_rate_w3"]]
