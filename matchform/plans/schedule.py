@@ -87,8 +87,10 @@ def table_positions(matches: DataFrame) -> DataFrame:
     require_columns(matches, (*MATCH_COLUMNS, "competition"), "table_positions")
     date = parse_date_strict(F.col("date"), matches.schema["date"].dataType)
     clubs = [club_key(F.col(c)).alias(c) for c in ("home_team", "away_team")]
-    rows = matches.select("match_id", "competition", date.alias("date"), *clubs, "home_goals", "away_goals")
-    rows = rows.where("date is not null and home_team <> '' and away_team <> '' and home_team <> away_team")
+    dated = matches.where("date is not null")  # as text, since a filter on the parsed date would parse it again
+    rows = dated.select("match_id", "competition", date.alias("date"), *clubs, "home_goals", "away_goals")
+    names = F.array_distinct(F.array_remove(F.array_compact(F.array("home_team", "away_team")), ""))
+    rows = rows.where(F.size(names) == 2)
     rows = rows.withColumn("season", infer_season(F.col("date")))
     season = ["competition", "season"]
     sizes = rows.select(*season, F.explode(F.array("home_team", "away_team")).alias("club")).groupBy(*season).agg(F.count_distinct("club").alias("clubs"))

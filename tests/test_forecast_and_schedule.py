@@ -41,6 +41,12 @@ def test_forecast_favours_the_better_team_and_ignores_later_scores(spark):
     assert all(max(abs(a - b) for a, b in zip(again[i], found[i])) < 1e-9 for i in range(800, 851))
 
 
+def test_positions_read_each_kickoff_once(spark):
+    matches = spark.createDataFrame([(1, "L", "2024-08-01 12:00:00", "Ajax", "Bor", 2, 0)], LEAGUE_DDL)
+    filters = [x for x in table_positions(matches)._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter " in x]
+    assert filters and not any("RLIKE" in x for x in filters)
+
+
 def test_positions_and_load_before_each_kickoff(spark):
     rows = [
         (1, "L", "2024-08-01 12:00:00", "Ajax", "Bor", 2, 0),
