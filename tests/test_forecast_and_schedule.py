@@ -5,12 +5,18 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
+from compare import rows
 from pyspark.sql import functions as F
 
 from matchform.functions.parsing import coerce_utc
+from matchform.operators.imputation import fit_fill_values
+from matchform.plans import forecast
+from matchform.plans.features import build_match_features, build_team_form_history, build_upcoming_features
 from matchform.plans.forecast import FORECAST_COLUMNS, features_with_results, forecast_outcomes, train_outcome_model
 from matchform.plans.reconcile import reconcile
 from matchform.plans.schedule import schedule_load, table_positions
+from matchform.schemas import ROLLING_COLUMNS
+from matchform.session import checkpointed
 
 LEAGUE_DDL = "match_id bigint, competition string, date string, home_team string, away_team string, home_goals bigint, away_goals bigint"
 
@@ -41,6 +47,27 @@ def test_forecast_favours_the_better_team_and_ignores_later_scores(spark):
     assert all(max(abs(a - b) for a, b in zip(again[i], found[i])) < 1e-9 for i in range(800, 851))
 
 
+def test_features_with_results_move_rows_twice_and_equal_the_feature_tables(spark, monkeypatch):
+    rng = random.Random(3)
+    fixtures = []
+    for i in range(80):
+        home, away = rng.sample(["a", "b", "c", "d", None], 2)
+        date = None if i % 17 == 16 else str(datetime(2024, 1, 1) + timedelta(days=i // 2))
+        goals = (None, 1) if i % 9 == 4 or i > 74 else (rng.randint(0, 3), rng.randint(0, 3))
+        fixtures.append((i, "L", date, home, away, *goals))
+    matches = spark.createDataFrame(fixtures, LEAGUE_DDL)
+    cutoff = coerce_utc(F.lit("2024-01-20 00:00:00"))
+    written = []
+    monkeypatch.setattr(forecast, "checkpointed", lambda df: written.append(df._jdf.queryExecution().executedPlan().toString()) or checkpointed(df))
+    found = features_with_results(matches, cutoff)
+    assert written[0].count("Exchange hashpartitioning") == 2 and "Join" not in written[0]
+    fills = fit_fill_values(build_team_form_history(matches).where(F.col("date") < cutoff), ROLLING_COLUMNS)
+    expected = build_match_features(matches, fills=fills).unionByName(build_upcoming_features(matches, fills))
+    assert rows(found.drop("result").collect()) == rows(expected.collect())
+    labels = {f[0]: None if f[5] is None else "HW" if f[5] > f[6] else "AW" if f[5] < f[6] else "D" for f in fixtures}
+    assert {r.match_id: r.result for r in found.collect()} == labels
+
+
 def test_positions_read_each_kickoff_once(spark):
     matches = spark.createDataFrame([(1, "L", "2024-08-01 12:00:00", "Ajax", "Bor", 2, 0)], LEAGUE_DDL)
     filters = [x for x in table_positions(matches)._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter " in x]
